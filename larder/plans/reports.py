@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.operators import reports as op
 from larder.operators import search
+from larder.operators.changes import write_table
 from larder.operators.relations import one_per_key
+from larder.session import fresh_path
 from larder.sources.tables import read_table
 
 
@@ -107,3 +109,14 @@ def orders_in_matching_cities(spark: SparkSession, base_dir: str,
     return op.revenue_by_city(_orders(spark, base_dir, "id", "addressid", "totalprice"),
                               read_table(spark, base_dir, "address"),
                               cities.select("id", "name"))
+
+
+def refresh_courier_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recompute every courier's rating from feedback on completed orders and write the table anew."""
+    courier = read_table(spark, base_dir, "courier")
+    fresh = op.courier_ratings(courier, read_table(spark, base_dir, "order_queue"), _feedback(spark, base_dir))
+    refreshed = (courier.drop("ratingavg")
+                 .join(fresh.select(F.col("id").alias("_id"), F.col("rating").cast("float").alias("ratingavg")),
+                       F.col("id") == F.col("_id"), "left")
+                 .select("id", "firstname", "lastname", "phone", "ratingavg", "cityid"))
+    return write_table(refreshed, fresh_path(spark, "courier-refreshed"))
