@@ -16,6 +16,9 @@ from larder.functions.timestamps import parse_minute_timestamp
 from larder.operators.relations import bounded_broadcast
 from larder.schema import ORDER_COMPLETED, PAYMENT_PAID
 
+# Sums of decimal(18,2) money are decimal(28,2), however they are pre-aggregated.
+MONEY_SUM = "decimal(28,2)"
+
 
 def rated_completed_orders(orderqueue: DataFrame, feedback: DataFrame) -> DataFrame:
     """Completed queue rows with a courier, joined with their (de-duplicated) feedback."""
@@ -64,7 +67,7 @@ def customer_spend_by_city(order: DataFrame, customer: DataFrame, city: DataFram
     located = per_customer.join(buyer, "customerid", "inner")
     per_city = located.groupBy("cityid").agg(
         F.count("*").alias("customers"), F.sum("orders").alias("orders"),
-        F.sum("total").alias("total"))
+        F.sum("total").cast(MONEY_SUM).alias("total"))
     names = bounded_broadcast(city.select(F.col("id").alias("_city"), F.col("name").alias("city_name")))
     return (per_city.join(names, per_city["cityid"] == names["_city"], "left")
             .select("cityid", "city_name", "customers", "orders", "total"))
@@ -188,4 +191,4 @@ def revenue_by_city(order: DataFrame, address: DataFrame, cities: DataFrame) ->
         cities.select(F.col("id").alias("cityid"), "name"), "cityid", "inner")
     joined = per_address.join(located, "addressid", "inner")
     return joined.groupBy("cityid", "name").agg(
-        F.sum("_n").alias("orders"), F.sum("_sum").alias("revenue"))
+        F.sum("_n").alias("orders"), F.sum("_sum").cast(MONEY_SUM).alias("revenue"))

@@ -15,6 +15,9 @@ from larder.operators.periods import period_totals_cte
 from larder.operators.relations import one_per_key
 from larder.sources.tables import read_table
 
+# Sums of decimal(18,2) money are decimal(28,2), however they are pre-aggregated.
+MONEY_SUM = "decimal(28,2)"
+
 
 def yearly_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per order id with its creation year and total price."""
@@ -53,4 +56,5 @@ def period_over_period_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     address = one_per_key(read_table(spark, base_dir, "address").select("id", "cityid"), "id")
     located = per_address.join(address, per_address.addressid == address.id, "inner")
     out = _over_period(located, "year", "totalprice", by=("cityid",))
-    return out.select("cityid", "year_game", "total_points", "prev_year", "prev_total")
+    return out.select("cityid", "year_game", F.col("total_points").cast(MONEY_SUM).alias("total_points"),
+                      "prev_year", F.col("prev_total").cast(MONEY_SUM).alias("prev_total"))
