@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from larder.functions.numbers import float_text
 
-# Relative standard deviation of the approximate distinct count; well inside
-# a 5% tolerance.
-APPROX_RSD = 0.01
+# log2 of the HyperLogLog sketch size for approximate distinct counts: 2^14
+# buckets give a relative standard error of about 0.8%, well inside 5%.
+SKETCH_LG_K = 14
 
 
 def value_text(col: Column, dtype: T.DataType) -> Column:
@@ -27,6 +27,31 @@ def value_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
+def sketch_input(col: Column, dtype: T.DataType) -> Column:
+    """A one-to-one image of the column in a type the HyperLogLog sketch accepts."""
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.StringType, T.BinaryType)):
+        return col
+    if isinstance(dtype, (T.ShortType, T.ByteType)):
+        return col.cast("int")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(col.cast("timestamp"))
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        # -0.0 and 0.0 are one value, as in an exact distinct count.
+        return F.when(col == 0, F.lit("0")).otherwise(col.cast("string"))
+    return col.cast("string")
+
+
+def approx_distinct(col: Column, dtype: T.DataType) -> Column:
+    """Approximate count of distinct non-null values from a HyperLogLog sketch.
+
+    The sketch is a compact binary aggregation buffer, merged map-side and once
+    more after the single-row exchange, so its cost does not grow with the
+    number of distinct values.
+    """
+    sketch = F.hll_sketch_agg(sketch_input(col, dtype), SKETCH_LG_K)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+
+
 def profile_columns(df: DataFrame, table: str, cols: list[str] | None = None,
                     approximate: bool = False) -> DataFrame:
     """(table, column, rows, nulls, distinct_values, min_value, max_value) for each column."""
@@ -35,7 +60,7 @@ def profile_columns(df: DataFrame, table: str, cols: list[str] | None = None,
     aggs = [F.count("*").alias("_rows")]
     for i, c in enumerate(cols):
         col = F.col(c)
-        distinct = (F.approx_count_distinct(col, APPROX_RSD) if approximate else F.count_distinct(col))
+        distinct = approx_distinct(col, types[c]) if approximate else F.count_distinct(col)
         aggs += [F.count(col).alias(f"_n{i}"), distinct.alias(f"_d{i}"),
                  F.min(col).alias(f"_lo{i}"), F.max(col).alias(f"_hi{i}")]
     one = df.agg(*aggs)
