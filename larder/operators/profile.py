@@ -1,6 +1,7 @@
 """Column profiles: rows, nulls, distinct values, minimum and maximum per column.
 
-One aggregate pass per table computes every column's figures. Minimum and
+One plain aggregate pass per table computes row, null, minimum and maximum
+figures; distinct values are counted on a long frame of all columns. Minimum and
 maximum follow the column's own order and are returned as text: integers and
 decimals plainly (decimals with their scale), floats as the shortest decimal
 that reads back to the same value, timestamps as ``yyyy-MM-dd HH:mm:ss``,
@@ -27,49 +28,114 @@ def value_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
-def sketch_input(col: Column, dtype: T.DataType) -> Column:
-    """A one-to-one image of the column in a type the HyperLogLog sketch accepts."""
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.StringType, T.BinaryType)):
-        return col
-    if isinstance(dtype, (T.ShortType, T.ByteType)):
-        return col.cast("int")
+def value_key(col: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(number, text): a key equal for two values exactly when they are the same value.
+
+    Integers, booleans, dates, timestamps and decimals of up to 18 digits
+    become a long, which is cheap to hash and shuffle; other types become text.
+    Zero and negative zero are one value, as in a distinct count.
+    """
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType)):
+        return col.cast("bigint"), no_text
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(col.cast("timestamp"))
+        return F.unix_micros(col.cast("timestamp")), no_text
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(col).cast("bigint"), no_text
+    if isinstance(dtype, T.DecimalType) and dtype.precision <= 18:
+        return (col * F.lit(10 ** dtype.scale)).cast("bigint"), no_text
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        # -0.0 and 0.0 are one value, as in an exact distinct count.
-        return F.when(col == 0, F.lit("0")).otherwise(col.cast("string"))
-    return col.cast("string")
+        return no_number, F.when(col == 0, F.lit("0")).otherwise(col.cast("string"))
+    if isinstance(dtype, T.BinaryType):
+        return no_number, F.base64(col)
+    return no_number, col.cast("string")
 
 
-def approx_distinct(col: Column, dtype: T.DataType) -> Column:
-    """Approximate count of distinct non-null values from a HyperLogLog sketch.
+def _figures(df: DataFrame, table: str, cols: list[str], types: dict) -> DataFrame:
+    """(table, k, column, rows, nulls, extremes): one aggregate row, then one row per column.
 
-    The sketch is a compact binary aggregation buffer, merged map-side and once
-    more after the single-row exchange, so its cost does not grow with the
-    number of distinct values.
+    Float and double extremes stay typed in their own fields and are turned
+    into text once, after all tables are put together (see ``_extreme_text``).
     """
-    sketch = F.hll_sketch_agg(sketch_input(col, dtype), SKETCH_LG_K)
-    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+    aggs = [F.count("*").alias("_rows")]
+    for i, c in enumerate(cols):
+        aggs += [F.count(c).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+
+    def slot(dtype: T.DataType, kind, value: Column) -> Column:
+        return value.cast(kind) if isinstance(dtype, kind.__class__) else F.lit(None).cast(kind)
+
+    items = []
+    for i, c in enumerate(cols):
+        dtype = types[c]
+        floating = isinstance(dtype, (T.FloatType, T.DoubleType))
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        items.append(F.struct(
+            F.lit(i).alias("k"), F.lit(c).alias("column"),
+            (F.col("_rows") - F.col(f"_n{i}")).cast("bigint").alias("nulls"),
+            (F.lit(None).cast("string") if floating else value_text(lo, dtype)).alias("lo_text"),
+            (F.lit(None).cast("string") if floating else value_text(hi, dtype)).alias("hi_text"),
+            slot(dtype, T.FloatType(), lo).alias("lo_float"), slot(dtype, T.FloatType(), hi).alias("hi_float"),
+            slot(dtype, T.DoubleType(), lo).alias("lo_double"), slot(dtype, T.DoubleType(), hi).alias("hi_double")))
+    return (df.agg(*aggs)
+            .select(F.lit(table).alias("table"), F.col("_rows").cast("bigint").alias("rows"),
+                    F.inline(F.array(*items))))
+
+
+def _extreme_text(side: str) -> Column:
+    """The min or max of a column as profile text, from its typed fields."""
+    return F.coalesce(F.col(f"{side}_text"), float_text(F.col(f"{side}_float")),
+                      float_text(F.col(f"{side}_double")))
+
+
+def _values(df: DataFrame, t: int, cols: list[str], types: dict) -> DataFrame:
+    """(t, k, number, text): every non-null value of every column as its key, in one long frame."""
+    items = []
+    for i, c in enumerate(cols):
+        number, text = value_key(F.col(c), types[c])
+        items.append(F.struct(F.lit(i).alias("k"), number.alias("number"), text.alias("text"),
+                              F.col(c).isNull().alias("_null")))
+    return (df.select(F.lit(t).alias("t"), F.inline(F.array(*items)))
+            .where(~F.col("_null")).drop("_null"))
+
+
+def profile_tables(tables: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
+    """(table, column, rows, nulls, distinct_values, min_value, max_value) for every column of every table.
+
+    Rows, nulls, minimum and maximum come from one plain aggregate per table.
+    Distinct values are counted on a long (table, column, value) frame of all
+    tables together: exactly, by a distinct then a count per column, where
+    map-side combining collapses repeated values before the shuffle and the
+    shuffle is keyed on the value as well, so no column lands in one task; or
+    approximately, by one HyperLogLog sketch per column, merged from
+    per-partition sketches, so only sketches cross the network.
+    """
+    figures, values = [], []
+    for t, (name, df) in enumerate(tables.items()):
+        types = {f.name: f.dataType for f in df.schema.fields}
+        figures.append(_figures(df, name, df.columns, types).withColumn("t", F.lit(t)))
+        values.append(_values(df, t, df.columns, types))
+    figs = _union(figures)
+    vals = _union(values)
+    if approximate:
+        key = F.coalesce(F.col("number").cast("string"), F.col("text"))
+        sketch = F.hll_sketch_agg(key, SKETCH_LG_K)
+        counts = vals.groupBy("t", "k").agg(F.hll_sketch_estimate(sketch).alias("_distinct"))
+    else:
+        counts = vals.distinct().groupBy("t", "k").agg(F.count("*").alias("_distinct"))
+    return (figs.join(counts, ["t", "k"], "left")
+            .select("table", "column", "rows", "nulls",
+                    F.coalesce(F.col("_distinct"), F.lit(0)).cast("bigint").alias("distinct_values"),
+                    _extreme_text("lo").alias("min_value"), _extreme_text("hi").alias("max_value")))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def profile_columns(df: DataFrame, table: str, cols: list[str] | None = None,
                     approximate: bool = False) -> DataFrame:
-    """(table, column, rows, nulls, distinct_values, min_value, max_value) for each column."""
-    cols = cols or df.columns
-    types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count("*").alias("_rows")]
-    for i, c in enumerate(cols):
-        col = F.col(c)
-        distinct = approx_distinct(col, types[c]) if approximate else F.count_distinct(col)
-        aggs += [F.count(col).alias(f"_n{i}"), distinct.alias(f"_d{i}"),
-                 F.min(col).alias(f"_lo{i}"), F.max(col).alias(f"_hi{i}")]
-    one = df.agg(*aggs)
-    items = [F.struct(F.lit(c).alias("column"),
-                      (F.col("_rows") - F.col(f"_n{i}")).cast("bigint").alias("nulls"),
-                      F.col(f"_d{i}").cast("bigint").alias("distinct_values"),
-                      value_text(F.col(f"_lo{i}"), types[c]).alias("min_value"),
-                      value_text(F.col(f"_hi{i}"), types[c]).alias("max_value"))
-             for i, c in enumerate(cols)]
-    return one.select(F.col("_rows").cast("bigint").alias("rows"), F.explode(F.array(*items)).alias("p")) \
-              .select(F.lit(table).alias("table"), F.col("p.column").alias("column"), "rows",
-                      "p.nulls", "p.distinct_values", "p.min_value", "p.max_value")
+    """(table, column, rows, nulls, distinct_values, min_value, max_value) for each column of one table."""
+    return profile_tables({table: df.select(*(cols or df.columns))}, approximate)

@@ -38,8 +38,12 @@ def build_postings(df: DataFrame, key: str = "id", col: str = "name") -> DataFra
 
 
 def write_postings(postings: DataFrame, path: str, key: str = "id") -> None:
-    """Write postings range-partitioned and sorted by word, then key."""
-    (postings.repartitionByRange("lexeme")
+    """Write postings range-partitioned and sorted by word, then key.
+
+    The range boundaries fall on (word, key), so a word found in a large share
+    of the rows is split over several files instead of landing in one task.
+    """
+    (postings.repartitionByRange("lexeme", key)
      .sortWithinPartitions("lexeme", key)
      .write.mode("errorifexists").parquet(path))
 
