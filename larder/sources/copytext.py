@@ -47,7 +47,7 @@ def field_text(col: str, dtype: T.DataType, delimiter: str) -> Column:
     elif isinstance(dtype, (T.FloatType, T.DoubleType)):
         text = float_text(c)
     elif isinstance(dtype, T.BooleanType):
-        text = F.when(c, F.lit("t")).otherwise(F.lit("f"))
+        text = F.when(c, F.lit("t")).when(~c, F.lit("f"))
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         text = F.regexp_replace(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.?0+$", "")
     else:
