@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from larder.functions.text import trailing_space_trimmed_length
 from larder.functions.timestamps import parse_minute_timestamp
@@ -244,6 +244,91 @@ def rule_violation_counts(df: DataFrame, spec: TableSpec, parents: dict[str, Dat
     return out.select(F.lit(spec.name).alias("table"), "rule", "violations")
 
 
+@dataclass(frozen=True)
+class _KeyedRule:
+    """One rule of the integrity report: its table, name, kind and the table it looks up."""
+    t: int
+    table: str
+    rule: str
+    kind: str
+    pt: int
+    parent_key: bool = False
+
+
+def _rule_rows(df: DataFrame, spec: TableSpec, t: int, table_index: dict[str, int],
+               catalog: list[_KeyedRule]) -> DataFrame:
+    """(rid, k1, k2, ks, kn): the rows of one table that each rule has to look at.
+
+    Row rules give one row per failing row. The primary key gives every row's
+    key, unique columns every non-null value and foreign keys every non-null
+    reference. ``rid`` numbers the rule in ``catalog``, which this call extends.
+    """
+    items = []
+    no_key, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+
+    def item(kind, rule, pt, k1, k2, ks, kn, keep, parent_key=False):
+        catalog.append(_KeyedRule(t, spec.name, rule, kind, pt, parent_key))
+        items.append(F.struct(F.lit(len(catalog) - 1).alias("rid"), k1.alias("k1"), k2.alias("k2"),
+                              ks.alias("ks"), kn.alias("kn"), keep.alias("_keep")))
+
+    for r in row_rules(spec, df):
+        item("row", r.name, t, no_key, no_key, no_text, F.lit(False), r.fails)
+    pk = [F.col(k).cast("bigint") for k in spec.primary_key]
+    pk_null = F.lit(False)
+    for k in spec.primary_key:
+        pk_null = pk_null | F.col(k).isNull()
+    item("key", "primary_key", t, pk[0], pk[1] if len(pk) > 1 else no_key, no_text, pk_null, F.lit(True),
+         parent_key=len(pk) == 1)
+    for c in spec.unique:
+        item("key", f"unique:{c}", t, no_key, no_key, F.col(c).cast("string"), F.lit(False),
+             F.col(c).isNotNull())
+    for fk in spec.foreign_keys:
+        item("reference", f"foreign_key:{fk.column}", table_index[fk.parent], F.col(fk.column).cast("bigint"),
+             no_key, no_text, F.lit(False), F.col(fk.column).isNotNull())
+    return df.select(F.inline(F.array(*items))).where(F.col("_keep")).drop("_keep")
+
+
+def integrity_counts(tables: dict[str, DataFrame], specs: list[TableSpec]) -> DataFrame:
+    """(table, rule, violations) for every rule of every table, zero counts included.
+
+    Each table is scanned once. Its rule rows go into one long frame that is
+    counted per (rule, key) with a map-side partial aggregate, so a key held by
+    a large share of the rows collapses before the shuffle. Row rules sum
+    their counts; primary and unique keys sum the rows of groups holding more
+    than one row or a null key part; references are the groups that find no
+    primary key group of their parent. The rule list (one row per declared
+    rule, a size fixed by the schema) is broadcast to name the counts.
+    Parent keys must be the parent's single-column primary key.
+    """
+    index = {spec.name: t for t, spec in enumerate(specs)}
+    for spec in specs:
+        for fk in spec.foreign_keys:
+            parent = next(p for p in specs if p.name == fk.parent)
+            if tuple(parent.primary_key) != (fk.parent_column,):
+                raise ValueError(f"{spec.name}.{fk.column} does not reference {fk.parent}'s primary key")
+    catalog: list[_KeyedRule] = []
+    rows = _union([_rule_rows(tables[spec.name], spec, index[spec.name], index, catalog) for spec in specs])
+    spark = rows.sparkSession
+    rules = spark.createDataFrame(
+        [(rid, r.t, r.table, r.rule, r.kind, r.pt, r.parent_key) for rid, r in enumerate(catalog)],
+        "rid int, t int, table string, rule string, kind string, pt int, parent_key boolean")
+    groups = (rows.groupBy("rid", "k1", "k2", "ks", "kn").agg(F.count("*").alias("rows"))
+              .join(F.broadcast(rules.select("rid", "kind", "pt", "parent_key")), "rid"))
+    # References and their parent's key groups meet in one window partition per
+    # (parent table, key): at most one row per rule, however many rows share the
+    # key. Every other group is its own partition.
+    lookup = F.when((F.col("kind") == "reference") | F.col("parent_key"), F.col("pt")) \
+              .otherwise(-1 - F.col("rid"))
+    by_key = Window.partitionBy(lookup, "k1", "k2", "ks")
+    looked_up = groups.withColumn("_found", F.max(F.col("parent_key").cast("int")).over(by_key))
+    hit = ((F.col("kind") == "row")
+           | ((F.col("kind") == "key") & ((F.col("rows") > 1) | F.col("kn")))
+           | ((F.col("kind") == "reference") & (F.col("_found") == 0)))
+    hits = looked_up.where(hit).groupBy("rid").agg(F.sum("rows").alias("_violations"))
+    return (rules.join(hits, "rid", "left")
+            .select("table", "rule", F.coalesce(F.col("_violations"), F.lit(0)).cast("bigint").alias("violations")))
+
+
 def good_rows(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
               extra_fails: list[Column] = ()) -> DataFrame:
     """The rows of ``df`` that break none of ``spec``'s rules.

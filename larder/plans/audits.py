@@ -59,8 +59,7 @@ def audit_domains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def integrity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many rows of each table break each declared rule, zero counts included."""
-    tables = _all(spark, base_dir)
-    return op.union_all([op.rule_violation_counts(tables[t.name], t, tables) for t in TABLES])
+    return op.integrity_counts(_all(spark, base_dir), list(TABLES))
 
 
 def restrict_delete_promocodes(spark: SparkSession, base_dir: str) -> DataFrame:
