@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def _c(col):
@@ -41,3 +41,26 @@ def float_text(col: Column | str) -> Column:
     return (F.when(_c(col).isNull(), F.lit(None).cast("string"))
              .when(s.contains("E"), plain)
              .otherwise(direct))
+
+
+def with_float_text(df: DataFrame, src: str, out: str) -> DataFrame:
+    """``df`` with column ``out`` holding :func:`float_text` of float column ``src``.
+
+    The same text, computed in steps: the mantissa digits and the exponent are
+    columns of their own, so the plan refers to them instead of repeating the
+    expressions that extract them, which keeps generated code small.
+    """
+    s, digits, exp, neg = (f"_{out}_{part}" for part in ("s", "digits", "exp", "neg"))
+    parts = F.split(F.col(s), "E")
+    staged = (df.withColumn(s, F.col(src).cast("string"))
+                .withColumn(exp, F.get(parts, 1).try_cast("int"))
+                .withColumn(neg, F.startswith(F.col(s), F.lit("-")))
+                .withColumn(digits, F.regexp_replace(F.regexp_replace(F.get(parts, 0), r"[-.]", ""), "0+$", "")))
+    d, e = F.col(digits), F.col(exp)
+    sign = F.when(F.col(neg), F.lit("-")).otherwise(F.lit(""))
+    big = F.when(F.length(d) <= e + 1, F.rpad(d, e + 1, "0")).otherwise(
+        F.concat(F.substr(d, F.lit(1), e + 1), F.lit("."), F.substr(d, e + 2)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), d)
+    text = (F.when(e.isNull(), F.regexp_replace(F.col(s), r"\.0$", ""))
+             .otherwise(F.concat(sign, F.when(e >= 0, big).otherwise(small))))
+    return staged.withColumn(out, text).drop(s, digits, exp, neg)

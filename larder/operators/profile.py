@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from larder.functions.numbers import float_text
+from larder.functions.numbers import float_text, with_float_text
 
 # log2 of the HyperLogLog sketch size for approximate distinct counts: 2^14
 # buckets give a relative standard error of about 0.8%, well inside 5%.
@@ -81,10 +81,14 @@ def _figures(df: DataFrame, table: str, cols: list[str], types: dict) -> DataFra
                     F.inline(F.array(*items))))
 
 
-def _extreme_text(side: str) -> Column:
-    """The min or max of a column as profile text, from its typed fields."""
-    return F.coalesce(F.col(f"{side}_text"), float_text(F.col(f"{side}_float")),
-                      float_text(F.col(f"{side}_double")))
+def _with_extreme_texts(df: DataFrame) -> DataFrame:
+    """Add ``min_value`` and ``max_value``: each column's extremes as profile text."""
+    for side in ("lo", "hi"):
+        for kind in ("float", "double"):
+            df = with_float_text(df, f"{side}_{kind}", f"_{side}_{kind}_text")
+    return df.select("*", *[
+        F.coalesce(F.col(f"{side}_text"), F.col(f"_{side}_float_text"), F.col(f"_{side}_double_text")).alias(name)
+        for side, name in (("lo", "min_value"), ("hi", "max_value"))])
 
 
 def _values(df: DataFrame, t: int, cols: list[str], types: dict) -> DataFrame:
@@ -122,10 +126,11 @@ def profile_tables(tables: dict[str, DataFrame], approximate: bool = False) -> D
         counts = vals.groupBy("t", "k").agg(F.hll_sketch_estimate(sketch).alias("_distinct"))
     else:
         counts = vals.distinct().groupBy("t", "k").agg(F.count("*").alias("_distinct"))
-    return (figs.join(counts, ["t", "k"], "left")
+    joined = figs.join(counts, ["t", "k"], "left")
+    return (_with_extreme_texts(joined)
             .select("table", "column", "rows", "nulls",
                     F.coalesce(F.col("_distinct"), F.lit(0)).cast("bigint").alias("distinct_values"),
-                    _extreme_text("lo").alias("min_value"), _extreme_text("hi").alias("max_value")))
+                    "min_value", "max_value"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from larder.functions.numbers import float_text
+from larder.functions.numbers import float_text, with_float_text
 
 NULL_MARK = "\\N"
 
@@ -57,8 +57,14 @@ def field_text(col: str, dtype: T.DataType, delimiter: str) -> Column:
 
 def to_lines(df: DataFrame, delimiter: str = ",") -> DataFrame:
     """One ``line`` per row: the row's fields in column order, joined by ``delimiter``."""
-    fields = [field_text(f.name, f.dataType, delimiter) for f in df.schema.fields]
-    return df.select(F.concat_ws(delimiter, *fields).alias("line"))
+    staged, fields = df, []
+    for i, f in enumerate(df.schema.fields):
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            staged = with_float_text(staged, f.name, f"_float_text_{i}")
+            fields.append(F.coalesce(F.col(f"_float_text_{i}"), F.lit(NULL_MARK)))
+        else:
+            fields.append(field_text(f.name, f.dataType, delimiter))
+    return staged.select(F.concat_ws(delimiter, *fields).alias("line"))
 
 
 def export_text(df: DataFrame, path: str, delimiter: str = ",") -> None:
