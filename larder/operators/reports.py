@@ -192,3 +192,40 @@ def revenue_by_city(order: DataFrame, address: DataFrame, cities: DataFrame) ->
     joined = per_address.join(located, "addressid", "inner")
     return joined.groupBy("cityid", "name").agg(
         F.sum("_n").alias("orders"), F.sum("_sum").cast(MONEY_SUM).alias("revenue"))
+
+
+def promocode_usage(order: DataFrame, applied: DataFrame, promocode: DataFrame) -> DataFrame:
+    """Orders, distinct customers and revenue per promotion and calendar month of the order.
+
+    ``order`` and ``applied`` must hold each order and each (order, promotion)
+    pair once. Counts and sums are partial aggregates per (promotion, month);
+    the distinct customer count first groups on the customer as well, so a
+    promotion used by a large share of all orders still spreads over many tasks.
+    The promotion names join the aggregated rows, one per promotion and month.
+    """
+    used = applied.select("orderid", "promocodeid").join(
+        order.select(F.col("id").alias("orderid"), "createdat", "customerid", "totalprice"), "orderid", "inner")
+    per_month = (used.groupBy("promocodeid", F.trunc("createdat", "month").alias("month"))
+                 .agg(F.count("*").alias("orders"), F.count_distinct("customerid").alias("customers"),
+                      F.sum("totalprice").cast(MONEY_SUM).alias("revenue")))
+    names = promocode.select(F.col("id").alias("_pid"), "code")
+    return (per_month.join(names, per_month["promocodeid"] == names["_pid"], "left")
+            .select("promocodeid", "code", "month", F.col("orders").cast("bigint").alias("orders"),
+                    F.col("customers").cast("bigint").alias("customers"), "revenue"))
+
+
+def courier_daily_load(orderqueue: DataFrame, order: DataFrame) -> DataFrame:
+    """Completed orders, distinct customers and revenue per courier and day of order creation.
+
+    ``order`` must hold each order once. Completed queue rows with a courier
+    meet the orders on the order id; counts and sums are partial aggregates per
+    (courier, day).
+    """
+    done = orderqueue.where((F.col("orderstatus") == ORDER_COMPLETED) & F.col("courierid").isNotNull()) \
+                     .select("orderid", "courierid")
+    joined = done.join(order.select(F.col("id").alias("orderid"), "createdat", "customerid", "totalprice"),
+                       "orderid", "inner")
+    return (joined.groupBy("courierid", F.to_date("createdat").alias("day"))
+            .agg(F.count("*").cast("bigint").alias("orders"),
+                 F.count_distinct("customerid").cast("bigint").alias("customers"),
+                 F.sum("totalprice").cast(MONEY_SUM).alias("revenue")))

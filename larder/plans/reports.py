@@ -120,3 +120,16 @@ def refresh_courier_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("id") == F.col("_id"), "left")
                  .select("id", "firstname", "lastname", "phone", "ratingavg", "cityid"))
     return write_table(refreshed, fresh_path(spark, "courier-refreshed"))
+
+
+def promocode_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, distinct customers and revenue per promotion and month, to judge which promotions pay off."""
+    applied = read_table(spark, base_dir, "applied_promocode").dropDuplicates(["orderid", "promocodeid"])
+    return op.promocode_usage(_orders(spark, base_dir, "id", "createdat", "customerid", "totalprice"),
+                              applied, read_table(spark, base_dir, "promocode"))
+
+
+def courier_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed orders, distinct customers and revenue per courier and day, to plan courier shifts."""
+    return op.courier_daily_load(read_table(spark, base_dir, "order_queue"),
+                                 _orders(spark, base_dir, "id", "createdat", "customerid", "totalprice"))
