@@ -2,24 +2,24 @@
 
 Order files arrive in any order and batching, and an order may be re-sent
 (identical copies), even far apart. Both jobs are one Structured Streaming
-query over the files, read with the declared schema. Each micro-batch is
-handled in ``foreachBatch``:
-
-1. the batch keeps one row per order id;
-2. ids already ingested by *earlier* batches are removed: the target is read
-   with a pushed range filter on the batch's id span and only its id column,
-   and probed with a semi join against the batch's ids;
-3. the new orders are written to the target folder ``ingest_batch=<id>``, and
-   their per-day counts and sums to the totals folder of the same batch id,
-   both overwriting that one folder.
-
-The stream's checkpoint records which files make up each batch. After a stop
-or a failure, a batch is replayed with the same files; it sees only earlier
-batches in step 2 and overwrites its own folders in step 3, so a replay gives
-the same result and nothing is lost or counted twice. No watermark is used:
-a late order is never dropped, and it counts in the day of its own
-``createdat``. State lives in the target table, not in executor memory, so it
-grows on shared storage with the data.
+query over the files, read with the declared schema:
+
+1. the stream drops rows without an id and keeps the first row per order id
+   with ``dropDuplicates``: the ids seen so far live in the query's state
+   store, hash-partitioned by id and saved with every checkpoint, so a copy
+   sent any time later is recognized by one keyed lookup, not a table scan;
+2. each micro-batch's new orders are written to the target folder
+   ``ingest_batch=<id>``, and their per-day counts and sums to the totals
+   folder of the same batch id, both overwriting that one folder.
+
+After a stop or a failure, a batch is replayed from the checkpoint with the
+same files and the state as it was before the batch, so it yields the same
+rows and overwrites its own folders: nothing is lost or counted twice. No
+watermark is used, since a copy may come arbitrarily late; the state holds
+only ids, and on large streams it belongs in the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps it on local
+disk with its snapshots in the checkpoint folder. A late order counts in the
+day of its own ``createdat``.
 """
 
 from __future__ import annotations
@@ -34,35 +34,6 @@ BATCH_COLUMN = "ingest_batch"
 _TARGET_SCHEMA = T.StructType([*FOOD_ORDER.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def earlier_ids(spark: SparkSession, target_path: str, batch_id: int, lo: int, hi: int) -> DataFrame | None:
-    """Ids ingested by batches before ``batch_id`` within ``[lo, hi]``, or None before the first batch."""
-    if not _path_exists(spark, target_path):
-        return None
-    done = spark.read.schema(_TARGET_SCHEMA).parquet(target_path)
-    return (done.where((F.col(BATCH_COLUMN) < batch_id) & F.col("id").between(lo, hi))
-            .select(F.col("id").alias("_seen")))
-
-
-def new_orders(batch: DataFrame, batch_id: int, target_path: str) -> DataFrame:
-    """The batch's orders, one per id, that no earlier batch ingested."""
-    spark = batch.sparkSession
-    unique = batch.dropDuplicates(["id"]).where(F.col("id").isNotNull())
-    span = unique.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-    if span["lo"] is None:
-        return unique
-    seen = earlier_ids(spark, target_path, batch_id, span["lo"], span["hi"])
-    if seen is None:
-        return unique
-    return unique.join(seen, unique["id"] == seen["_seen"], "left_anti")
-
-
 def daily_deltas(orders: DataFrame) -> DataFrame:
     """Per-day order count, revenue sum and count of priced orders for a set of new orders."""
     return orders.groupBy(F.to_date("createdat").alias("day")).agg(
@@ -71,8 +42,8 @@ def daily_deltas(orders: DataFrame) -> DataFrame:
 
 
 def _process(target_path: str, totals_path: str | None):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_orders(batch, batch_id, target_path).persist()
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        fresh = fresh.persist()
         try:
             fresh.write.mode("overwrite").parquet(f"{target_path}/{BATCH_COLUMN}={batch_id}")
             if totals_path is not None:
@@ -97,7 +68,7 @@ def start_order_ingest(spark: SparkSession, source_dir: str, target_path: str, c
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    stream = reader.parquet(source_dir).where(F.col("id").isNotNull()).dropDuplicates(["id"])
     writer = (stream.writeStream.foreachBatch(_process(target_path, totals_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

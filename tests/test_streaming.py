@@ -55,12 +55,29 @@ def test_ingest_survives_restart_and_resent_files(spark, small_dir):
 
 def test_replayed_batch_is_idempotent(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-replay-")
-    orders = spark.read.parquet(os.path.join(small_dir, "food_order.parquet"))
+    orders = spark.read.parquet(os.path.join(small_dir, "food_order.parquet")).dropDuplicates(["id"])
     target = os.path.join(work, "target")
     handle = streams._process(target, os.path.join(work, "totals"))
-    first, second = orders.where("id % 2 = 0"), orders
+    # Batches reach the handler already reduced to orders not seen before.
+    first, second = orders.where("id % 2 = 0"), orders.where("id % 2 = 1")
     handle(first, 0)
     handle(second, 1)
     handle(second, 1)  # the same batch replayed after a failure
     ingested = streams.read_ingested(spark, target)
-    assert ingested.count() == orders.select("id").distinct().count()
+    assert ingested.count() == orders.count()
+    totals = streams.daily_totals(spark, os.path.join(work, "totals"))
+    assert totals.agg({"orders": "sum"}).first()[0] == orders.count()
+
+
+def test_stream_drops_copies_within_one_batch(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="stream-copies-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    table = pq.read_table(os.path.join(small_dir, "food_order.parquet"))
+    pq.write_table(table, os.path.join(landing, "a.parquet"))
+    pq.write_table(table, os.path.join(landing, "b.parquet"))
+    target, checkpoint = os.path.join(work, "target"), os.path.join(work, "checkpoint")
+    streams.run_to_end(streams.start_order_ingest(spark, landing, target, checkpoint))
+    ingested = streams.read_ingested(spark, target)
+    assert ingested.count() == ingested.select("id").distinct().count()
+    compare(ingested, "SELECT DISTINCT * FROM food_order", small_dir)
