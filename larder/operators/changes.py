@@ -8,7 +8,7 @@ a new location (overwriting a path that the same plan reads would destroy it).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from larder.schema import TableSpec
 from larder.session import checkpoint_root
@@ -106,7 +106,16 @@ def assign_ids(rows: DataFrame, start_after: int, order_by: list[str | Column],
     """
     checkpoint_root(rows.sparkSession)
     keys = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
-    ordered = rows.orderBy(*keys).checkpoint(eager=True)
+    # Ties on the order columns are broken by the other columns and then by a
+    # row number, so range partitioning can split a group of rows with equal
+    # keys (or identical rows) over many partitions. Tied rows may take their
+    # ids in any order; the checkpoint fixes the order once.
+    named = {c for c in order_by if isinstance(c, str)}
+    rest = [F.col(f.name).asc_nulls_first() for f in rows.schema.fields
+            if f.name not in named and not isinstance(f.dataType, T.MapType)]
+    ordered = (rows.withColumn("_tie", F.monotonically_increasing_id())
+               .orderBy(*keys, *rest, "_tie").drop("_tie")
+               .checkpoint(eager=True))
     numbered = number_in_partition_order(ordered, start_after + 1, name)
     return numbered.select(name, *rows.columns)
 
