@@ -10,7 +10,7 @@ very frequent key over several files instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 
 def write_clustered(df: DataFrame, path: str, keys: list[str], include: list[str | Column] | None = None,
@@ -23,7 +23,14 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], include: list[str
     if include is not None:
         extra = [c for c in include if not (isinstance(c, str) and c in keys)]
         out = out.select(*keys, *extra)
-    (out.repartitionByRange(*keys)
+    # The other columns and then a row number break ties in the range
+    # boundaries, so a key held by a large share of the rows (even identical
+    # rows) is split over several files; filters on the keys still skip files
+    # by their min/max statistics.
+    rest = [c for c in out.columns if c not in keys and not isinstance(out.schema[c].dataType, T.MapType)]
+    (out.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(*keys, *rest, "_tie")
         .sortWithinPartitions(*keys)
+        .drop("_tie")
         .write.mode("errorifexists").parquet(path))
     return df.sparkSession.read.schema(out.schema).parquet(path)
