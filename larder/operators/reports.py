@@ -229,3 +229,29 @@ def courier_daily_load(orderqueue: DataFrame, order: DataFrame) -> DataFrame:
             .agg(F.count("*").cast("bigint").alias("orders"),
                  F.count_distinct("customerid").cast("bigint").alias("customers"),
                  F.sum("totalprice").cast(MONEY_SUM).alias("revenue")))
+
+
+def customer_repeat_rate(order: DataFrame) -> DataFrame:
+    """Customers by year of their first order, and how many ordered again within a year of it.
+
+    ``order`` must hold each order once. Each customer's first order time is
+    a partial aggregate; it then meets that customer's orders in an inner
+    join, where adaptive execution can split a very active customer's rows.
+    Another order counts when it is created after the first one and no more
+    than one year later; several orders in the first order's very instant do
+    not count as a return.
+    """
+    orders = order.select("customerid", "createdat").where(
+        F.col("customerid").isNotNull() & F.col("createdat").isNotNull())
+    first = orders.groupBy("customerid").agg(F.min("createdat").alias("_first"))
+    later = (orders.join(first, "customerid", "inner")
+             .where((F.col("createdat") > F.col("_first"))
+                    & (F.col("createdat") <= F.col("_first") + F.expr("INTERVAL 1 YEAR")))
+             .select("customerid").distinct()
+             .withColumn("_returned", F.lit(1)))
+    cohorts = first.join(later, "customerid", "left").groupBy(F.year("_first").alias("cohort_year")).agg(
+        F.count("*").cast("bigint").alias("customers"),
+        F.coalesce(F.sum("_returned"), F.lit(0)).cast("bigint").alias("returned"))
+    return cohorts.select("cohort_year", "customers", "returned",
+                          (F.col("returned") / F.col("customers")).alias("repeat_rate")) \
+                  .orderBy("cohort_year")

@@ -133,3 +133,8 @@ def courier_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed orders, distinct customers and revenue per courier and day, to plan courier shifts."""
     return op.courier_daily_load(read_table(spark, base_dir, "order_queue"),
                                  _orders(spark, base_dir, "id", "createdat", "customerid", "totalprice"))
+
+
+def customer_repeat_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per year of first order and the share who ordered again within a year."""
+    return op.customer_repeat_rate(_orders(spark, base_dir, "id", "customerid", "createdat"))
