@@ -64,22 +64,19 @@ def normalize_lexemes(spark: SparkSession, df: DataFrame, key: str, col: str,
                       stopwords: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Reduce the words of ``col`` to normalized forms.
 
-    Stop words (``stopwords.word``) are dropped with an anti join, each remaining
-    word is mapped to its stem through ``lexicon(word, stem)`` with a left join
-    (a word missing from the lexicon is its own stem), and the stems are gathered
-    back per key as a sorted distinct list. Rows left with no words keep an empty
-    list; a null text gives null.
+    Each word is marked as a stop word or not (``stopwords.word``, a left join
+    on a marker) and mapped to its stem through ``lexicon(word, stem)`` (a word
+    missing from the lexicon is its own stem). One aggregate per key gathers
+    the stems of the words that are not stop words as a sorted distinct list,
+    so a row left with no words keeps an empty list and every key stays in
+    the result without a second pass; a null text gives null.
     """
     exploded = df.select(F.col(key).alias(key), F.explode_outer(word_list(col)).alias("word"),
                          F.col(col).isNull().alias("_null"))
-    kept = exploded.join(stopwords.select("word"), "word", "left_anti")
+    stop = stopwords.select("word").distinct().withColumn("_stop", F.lit(True))
     lex = lexicon.select("word", "stem")
-    stems = kept.join(lex, "word", "left").select(
-        key, "_null", F.when(F.col("word").isNotNull(), F.coalesce("stem", "word")).alias("stem"))
-    grouped = stems.groupBy(key).agg(
-        F.array_sort(F.collect_set("stem")).alias("lexemes"), F.max("_null").alias("_null"))
-    everyone = df.select(F.col(key).alias(key)).distinct()
-    out = everyone.join(grouped, key, "left")
-    return out.select(key, F.when(F.col("_null"), F.lit(None))
-                      .otherwise(F.coalesce("lexemes", F.array().cast("array<string>")))
-                      .alias("lexemes"))
+    marked = exploded.join(stop, "word", "left").join(lex, "word", "left")
+    kept = F.when(F.col("word").isNotNull() & F.col("_stop").isNull(), F.coalesce("stem", "word"))
+    grouped = marked.groupBy(key).agg(F.array_sort(F.collect_set(kept)).alias("lexemes"),
+                                      F.max("_null").alias("_null"))
+    return grouped.select(key, F.when(F.col("_null"), F.lit(None)).otherwise(F.col("lexemes")).alias("lexemes"))
