@@ -255,3 +255,24 @@ def customer_repeat_rate(order: DataFrame) -> DataFrame:
     return cohorts.select("cohort_year", "customers", "returned",
                           (F.col("returned") / F.col("customers")).alias("repeat_rate")) \
                   .orderBy("cohort_year")
+
+
+def meal_revenue_by_month(basket: DataFrame, order: DataFrame, meal: DataFrame) -> DataFrame:
+    """Basket lines, quantity and line revenue per menu item and calendar month of the order.
+
+    Every basket line counts; ``order`` must hold each order once. Lines are
+    summed per (order, meal) before they meet the orders, the month totals are
+    partial aggregates per (meal, month), and the meal names join the result,
+    one row per meal and month.
+    """
+    lines = (basket.groupBy("orderid", "mealid")
+             .agg(F.count("*").alias("_lines"), F.sum("quantity").alias("_quantity"),
+                  F.sum(F.col("quantity") * F.col("positionprice")).alias("_revenue")))
+    dated = lines.join(order.select(F.col("id").alias("orderid"), "createdat"), "orderid", "inner")
+    per_month = (dated.groupBy("mealid", F.trunc("createdat", "month").alias("month"))
+                 .agg(F.sum("_lines").cast("bigint").alias("lines"),
+                      F.sum("_quantity").cast("bigint").alias("quantity"),
+                      F.sum("_revenue").cast(MONEY_SUM).alias("revenue")))
+    names = meal.select(F.col("id").alias("_mid"), "name")
+    return (per_month.join(names, per_month["mealid"] == names["_mid"], "left")
+            .select("mealid", "name", "month", "lines", "quantity", "revenue"))

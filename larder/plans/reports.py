@@ -138,3 +138,10 @@ def courier_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_repeat_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers per year of first order and the share who ordered again within a year."""
     return op.customer_repeat_rate(_orders(spark, base_dir, "id", "customerid", "createdat"))
+
+
+def meal_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, quantity and revenue per menu item and month, to see which dishes carry the menu."""
+    return op.meal_revenue_by_month(read_table(spark, base_dir, "basket"),
+                                    _orders(spark, base_dir, "id", "createdat"),
+                                    read_table(spark, base_dir, "meal"))
