@@ -1,7 +1,7 @@
 """Column profiles: rows, nulls, distinct values, minimum and maximum per column.
 
-One plain aggregate pass per table computes row, null, minimum and maximum
-figures; distinct values are counted on a long frame of all columns. Minimum and
+Every table is scanned once into a long frame of typed, order-keeping value
+keys, from which rows, nulls, distinct values and extremes are aggregated. Minimum and
 maximum follow the column's own order and are returned as text: integers and
 decimals plainly (decimals with their scale), floats as the shortest decimal
 that reads back to the same value, timestamps as ``yyyy-MM-dd HH:mm:ss``,
@@ -28,109 +28,167 @@ def value_text(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
-def value_key(col: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(number, text): a key equal for two values exactly when they are the same value.
-
-    Integers, booleans, dates, timestamps and decimals of up to 18 digits
-    become a long, which is cheap to hash and shuffle; other types become text.
-    Zero and negative zero are one value, as in a distinct count.
-    """
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType)):
-        return col.cast("bigint"), no_text
+def _family(dtype: T.DataType) -> str | None:
+    """How a column travels in the long frame: as a long, a double or text; None for other types."""
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return "integer"
+    if isinstance(dtype, T.BooleanType):
+        return "boolean"
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(col.cast("timestamp")), no_text
+        return "timestamp"
     if isinstance(dtype, T.DateType):
-        return F.unix_date(col).cast("bigint"), no_text
+        return "date"
     if isinstance(dtype, T.DecimalType) and dtype.precision <= 18:
-        return (col * F.lit(10 ** dtype.scale)).cast("bigint"), no_text
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return no_number, F.when(col == 0, F.lit("0")).otherwise(col.cast("string"))
+        return "decimal"
+    if isinstance(dtype, T.FloatType):
+        return "float"
+    if isinstance(dtype, T.DoubleType):
+        return "double"
+    if isinstance(dtype, (T.StringType, T.VarcharType, T.CharType)):
+        return "text"
+    return None
+
+
+def value_key(col: Column, dtype: T.DataType) -> tuple[Column, Column, Column]:
+    """(number, real, text): a key equal for two values exactly when they are the same value.
+
+    The key keeps the column's order: integers, booleans, dates, timestamps
+    and decimals of up to 18 digits become a long (decimals unscaled), floats
+    a double with zero and negative zero made one value, strings stay text.
+    Other types become text, which serves distinct counts but not order.
+    """
+    no_number, no_real, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("double"), F.lit(None).cast("string")
+    family = _family(dtype)
+    if family in ("integer", "boolean"):
+        return col.cast("bigint"), no_real, no_text
+    if family == "timestamp":
+        return F.unix_micros(col.cast("timestamp")), no_real, no_text
+    if family == "date":
+        return F.unix_date(col).cast("bigint"), no_real, no_text
+    if family == "decimal":
+        return (col * F.lit(10 ** dtype.scale)).cast("bigint"), no_real, no_text
+    if family in ("float", "double"):
+        return no_number, F.when(col == 0, F.lit(0.0)).otherwise(col.cast("double")), no_text
+    if family == "text":
+        return no_number, no_real, col.cast("string")
     if isinstance(dtype, T.BinaryType):
-        return no_number, F.base64(col)
-    return no_number, col.cast("string")
-
+        return no_number, no_real, F.base64(col)
+    return no_number, no_real, col.cast("string")
+
+
+def _entries(df: DataFrame, t: int) -> DataFrame:
+    """(t, k, number, real, text): one entry per non-null value of every column, plus one per row (k = -1)."""
+    items = [F.struct(F.lit(-1).alias("k"), F.lit(None).cast("bigint").alias("number"),
+                      F.lit(None).cast("double").alias("real"), F.lit(None).cast("string").alias("text"),
+                      F.lit(True).alias("_keep"))]
+    for i, f in enumerate(df.schema.fields):
+        number, real, text = value_key(F.col(f.name), f.dataType)
+        items.append(F.struct(F.lit(i).alias("k"), number.alias("number"), real.alias("real"),
+                              text.alias("text"), F.col(f.name).isNotNull().alias("_keep")))
+    return (df.select(F.lit(t).alias("t"), F.inline(F.array(*items)))
+            .where(F.col("_keep")).drop("_keep"))
+
+
+def _decimal_text(number: Column, scale: Column, scales: set[int]) -> Column:
+    """An unscaled decimal as text with its scale, for the scales that occur."""
+    out = None
+    for s in sorted(scales):
+        if s == 0:
+            text = number.cast("string")
+        else:
+            unit = F.lit(10 ** s)
+            magnitude = F.abs(number)
+            text = F.concat(F.when(number < 0, F.lit("-")).otherwise(F.lit("")),
+                            (magnitude / unit).cast("bigint").cast("string"), F.lit("."),
+                            F.lpad((magnitude % unit).cast("string"), s, "0"))
+        out = F.when(scale == s, text) if out is None else out.when(scale == s, text)
+    return out
 
-def _figures(df: DataFrame, table: str, cols: list[str], types: dict) -> DataFrame:
-    """(table, k, column, rows, nulls, extremes): one aggregate row, then one row per column.
 
-    Float and double extremes stay typed in their own fields and are turned
-    into text once, after all tables are put together (see ``_extreme_text``).
-    """
-    aggs = [F.count("*").alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-
-    def slot(dtype: T.DataType, kind, value: Column) -> Column:
-        return value.cast(kind) if isinstance(dtype, kind.__class__) else F.lit(None).cast(kind)
-
-    items = []
-    for i, c in enumerate(cols):
-        dtype = types[c]
-        floating = isinstance(dtype, (T.FloatType, T.DoubleType))
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        items.append(F.struct(
-            F.lit(i).alias("k"), F.lit(c).alias("column"),
-            (F.col("_rows") - F.col(f"_n{i}")).cast("bigint").alias("nulls"),
-            (F.lit(None).cast("string") if floating else value_text(lo, dtype)).alias("lo_text"),
-            (F.lit(None).cast("string") if floating else value_text(hi, dtype)).alias("hi_text"),
-            slot(dtype, T.FloatType(), lo).alias("lo_float"), slot(dtype, T.FloatType(), hi).alias("hi_float"),
-            slot(dtype, T.DoubleType(), lo).alias("lo_double"), slot(dtype, T.DoubleType(), hi).alias("hi_double")))
-    return (df.agg(*aggs)
-            .select(F.lit(table).alias("table"), F.col("_rows").cast("bigint").alias("rows"),
-                    F.inline(F.array(*items))))
-
-
-def _with_extreme_texts(df: DataFrame) -> DataFrame:
-    """Add ``min_value`` and ``max_value``: each column's extremes as profile text."""
+def _extreme_texts(df: DataFrame, scales: set[int]) -> DataFrame:
+    """Add ``min_value`` and ``max_value`` from the typed extremes and each column's family."""
     for side in ("lo", "hi"):
-        for kind in ("float", "double"):
-            df = with_float_text(df, f"{side}_{kind}", f"_{side}_{kind}_text")
-    return df.select("*", *[
-        F.coalesce(F.col(f"{side}_text"), F.col(f"_{side}_float_text"), F.col(f"_{side}_double_text")).alias(name)
-        for side, name in (("lo", "min_value"), ("hi", "max_value"))])
-
-
-def _values(df: DataFrame, t: int, cols: list[str], types: dict) -> DataFrame:
-    """(t, k, number, text): every non-null value of every column as its key, in one long frame."""
-    items = []
-    for i, c in enumerate(cols):
-        number, text = value_key(F.col(c), types[c])
-        items.append(F.struct(F.lit(i).alias("k"), number.alias("number"), text.alias("text"),
-                              F.col(c).isNull().alias("_null")))
-    return (df.select(F.lit(t).alias("t"), F.inline(F.array(*items)))
-            .where(~F.col("_null")).drop("_null"))
+        df = (df.withColumn(f"_{side}_float", F.col(f"{side}_real").cast("float"))
+                .transform(lambda d, side=side: with_float_text(d, f"_{side}_float", f"_{side}_float_text"))
+                .transform(lambda d, side=side: with_float_text(d, f"{side}_real", f"_{side}_double_text")))
+    fam = F.col("family")
+    outs = []
+    for side, name in (("lo", "min_value"), ("hi", "max_value")):
+        number = F.col(f"{side}_number")
+        text = (F.when(fam == "integer", number.cast("string"))
+                 .when(fam == "boolean", F.when(number == 1, F.lit("true")).otherwise(F.lit("false")))
+                 .when(fam == "timestamp", F.date_format(F.timestamp_micros(number), "yyyy-MM-dd HH:mm:ss"))
+                 .when(fam == "date", F.date_from_unix_date(number.cast("int")).cast("string"))
+                 .when(fam == "float", F.col(f"_{side}_float_text"))
+                 .when(fam == "double", F.col(f"_{side}_double_text"))
+                 .when(fam == "text", F.col(f"{side}_text")))
+        if scales:
+            text = F.when(fam == "decimal", _decimal_text(number, F.col("scale"), scales)).otherwise(text)
+        outs.append(F.coalesce(F.col(f"_{side}_other"), text).alias(name))
+    return df.select("*", *outs)
 
 
 def profile_tables(tables: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
     """(table, column, rows, nulls, distinct_values, min_value, max_value) for every column of every table.
 
-    Rows, nulls, minimum and maximum come from one plain aggregate per table.
-    Distinct values are counted on a long (table, column, value) frame of all
-    tables together: exactly, by a distinct then a count per column, where
-    map-side combining collapses repeated values before the shuffle and the
-    shuffle is keyed on the value as well, so no column lands in one task; or
-    approximately, by one HyperLogLog sketch per column, merged from
-    per-partition sketches, so only sketches cross the network.
+    Each table is scanned once into one long frame of (table, column, value)
+    entries, every value as an order-keeping key, plus one entry per row.
+    Exact distinct counts group the entries by value first, with map-side
+    combining, on a shuffle keyed by the value as well, so no column lands in
+    one task; a second, small aggregate per column then counts the groups and
+    takes rows, non-null values, minimum and maximum. The approximate form
+    skips the first step and merges one HyperLogLog sketch per column, so only
+    sketches cross the network. Columns of types without an order-keeping key
+    take their minimum and maximum from a plain aggregate of their own.
     """
-    figures, values = [], []
+    spark = next(iter(tables.values())).sparkSession
+    meta, entries, others = [], [], []
     for t, (name, df) in enumerate(tables.items()):
-        types = {f.name: f.dataType for f in df.schema.fields}
-        figures.append(_figures(df, name, df.columns, types).withColumn("t", F.lit(t)))
-        values.append(_values(df, t, df.columns, types))
-    figs = _union(figures)
-    vals = _union(values)
+        entries.append(_entries(df, t))
+        odd = []
+        for k, f in enumerate(df.schema.fields):
+            family = _family(f.dataType)
+            scale = f.dataType.scale if family == "decimal" else None
+            meta.append((t, k, name, f.name, family or "other", scale))
+            if family is None:
+                odd.append((k, f))
+        if odd:
+            aggs = [F.min(f.name).alias(f"_lo{k}") for k, f in odd] + [F.max(f.name).alias(f"_hi{k}") for k, f in odd]
+            items = [F.struct(F.lit(k).alias("k"), value_text(F.col(f"_lo{k}"), f.dataType).alias("_lo_other"),
+                              value_text(F.col(f"_hi{k}"), f.dataType).alias("_hi_other")) for k, f in odd]
+            others.append(df.agg(*aggs).select(F.lit(t).alias("t"), F.inline(F.array(*items))))
+    long = _union(entries)
+    figures = [F.count("*").alias("_entries"), F.min("number").alias("lo_number"), F.max("number").alias("hi_number"),
+               F.min("real").alias("lo_real"), F.max("real").alias("hi_real"),
+               F.min("text").alias("lo_text"), F.max("text").alias("hi_text")]
     if approximate:
-        key = F.coalesce(F.col("number").cast("string"), F.col("text"))
-        sketch = F.hll_sketch_agg(key, SKETCH_LG_K)
-        counts = vals.groupBy("t", "k").agg(F.hll_sketch_estimate(sketch).alias("_distinct"))
+        key = F.coalesce(F.col("number").cast("string"), F.col("real").cast("string"), F.col("text"))
+        per_column = long.groupBy("t", "k").agg(*figures, F.hll_sketch_estimate(
+            F.hll_sketch_agg(key, SKETCH_LG_K)).alias("_distinct"))
+        per_column = per_column.withColumn("_values", F.col("_entries"))
+    else:
+        values = long.groupBy("t", "k", "number", "real", "text").agg(F.count("*").alias("_n"))
+        per_column = values.groupBy("t", "k").agg(
+            F.count("*").alias("_distinct"), F.sum("_n").alias("_values"),
+            F.min("number").alias("lo_number"), F.max("number").alias("hi_number"),
+            F.min("real").alias("lo_real"), F.max("real").alias("hi_real"),
+            F.min("text").alias("lo_text"), F.max("text").alias("hi_text"))
+    rows = per_column.where(F.col("k") == -1).select("t", F.col("_values").cast("bigint").alias("rows"))
+    columns = spark.createDataFrame(meta, "t int, k int, table string, column string, family string, scale int")
+    joined = (F.broadcast(columns).join(rows, "t", "left")
+              .join(per_column.where(F.col("k") >= 0), ["t", "k"], "left"))
+    if others:
+        joined = joined.join(_union(others), ["t", "k"], "left")
     else:
-        counts = vals.distinct().groupBy("t", "k").agg(F.count("*").alias("_distinct"))
-    joined = figs.join(counts, ["t", "k"], "left")
-    return (_with_extreme_texts(joined)
-            .select("table", "column", "rows", "nulls",
-                    F.coalesce(F.col("_distinct"), F.lit(0)).cast("bigint").alias("distinct_values"),
-                    "min_value", "max_value"))
+        joined = joined.withColumn("_lo_other", F.lit(None).cast("string")) \
+                       .withColumn("_hi_other", F.lit(None).cast("string"))
+    scales = {m[5] for m in meta if m[5] is not None}
+    out = _extreme_texts(joined, scales)
+    return out.select("table", "column",
+                      F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+                      (F.coalesce("rows", F.lit(0)) - F.coalesce("_values", F.lit(0))).cast("bigint").alias("nulls"),
+                      F.coalesce("_distinct", F.lit(0)).cast("bigint").alias("distinct_values"),
+                      "min_value", "max_value")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
