@@ -96,11 +96,12 @@ def _decimal_text(number: Column, scale: Column, scales: set[int]) -> Column:
         if s == 0:
             text = number.cast("string")
         else:
-            unit = F.lit(10 ** s)
-            magnitude = F.abs(number)
+            # The unscaled digits, padded to at least one digit before the point.
+            raw = F.abs(number).cast("string")
+            digits = F.when(F.length(raw) <= s, F.lpad(raw, s + 1, "0")).otherwise(raw)
+            whole = F.length(digits) - s
             text = F.concat(F.when(number < 0, F.lit("-")).otherwise(F.lit("")),
-                            (magnitude / unit).cast("bigint").cast("string"), F.lit("."),
-                            F.lpad((magnitude % unit).cast("string"), s, "0"))
+                            F.substr(digits, F.lit(1), whole), F.lit("."), F.substr(digits, whole + 1))
         out = F.when(scale == s, text) if out is None else out.when(scale == s, text)
     return out
 

@@ -65,3 +65,15 @@ def test_approximate_profile_is_close_to_exact(spark, data_root, odd_dir):
             assert (a["rows"], a["nulls"], a["min_value"], a["max_value"]) == \
                 (e["rows"], e["nulls"], e["min_value"], e["max_value"])
             assert abs(a["distinct_values"] - e["distinct_values"]) <= 0.05 * max(e["distinct_values"], 1)
+
+
+def test_decimal_extremes_keep_every_digit(spark):
+    d = decimal.Decimal
+    df = spark.createDataFrame(
+        [(d("9999999999999999.99"), d("0.0001")), (d("-9999999999999999.99"), d("-1.2345")),
+         (d("123456789012345.67"), None), (d("-0.05"), d("0.0000"))],
+        "big decimal(18,2), small decimal(5,4)")
+    got = _by_column(profile_columns(df, "t"))
+    assert (got["big"]["min_value"], got["big"]["max_value"]) == ("-9999999999999999.99", "9999999999999999.99")
+    assert (got["small"]["min_value"], got["small"]["max_value"]) == ("-1.2345", "0.0001")
+    assert (got["big"]["distinct_values"], got["small"]["distinct_values"], got["small"]["nulls"]) == (4, 3, 1)
