@@ -34,7 +34,9 @@ def _family(dtype: T.DataType) -> str | None:
         return "integer"
     if isinstance(dtype, T.BooleanType):
         return "boolean"
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return "local_timestamp"
+    if isinstance(dtype, T.TimestampType):
         return "timestamp"
     if isinstance(dtype, T.DateType):
         return "date"
@@ -62,7 +64,13 @@ def value_key(col: Column, dtype: T.DataType) -> tuple[Column, Column, Column]:
     if family in ("integer", "boolean"):
         return col.cast("bigint"), no_real, no_text
     if family == "timestamp":
-        return F.unix_micros(col.cast("timestamp")), no_real, no_text
+        return F.unix_micros(col), no_real, no_text
+    if family == "local_timestamp":
+        # Wall-clock microseconds since 1970-01-01 00:00, independent of the
+        # session time zone.
+        of_day = ((F.hour(col) * 3600 + F.minute(col) * 60).cast("bigint") * _MICROS_PER_SECOND
+                  + (F.date_part(F.lit("SECOND"), col) * _MICROS_PER_SECOND).cast("bigint"))
+        return F.unix_date(col.cast("date")).cast("bigint") * _MICROS_PER_DAY + of_day, no_real, no_text
     if family == "date":
         return F.unix_date(col).cast("bigint"), no_real, no_text
     if family == "decimal":
@@ -76,6 +84,28 @@ def value_key(col: Column, dtype: T.DataType) -> tuple[Column, Column, Column]:
     return no_number, no_real, col.cast("string")
 
 
+_MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
+
+
+def _floor_div(n: Column, d: int) -> Column:
+    """Exact floor division of a long by a positive constant."""
+    return F.floor(n.cast("decimal(20,0)") / F.lit(d).cast("decimal(20,0)")).cast("bigint")
+
+
+def _local_timestamp_text(n: Column) -> Column:
+    """Wall-clock microseconds since 1970-01-01 00:00 as ``yyyy-MM-dd HH:mm:ss``."""
+    days = _floor_div(n, _MICROS_PER_DAY)
+    seconds = _floor_div(n - days * _MICROS_PER_DAY, _MICROS_PER_SECOND)
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_from_unix_date(days.cast("int")).cast("string"), F.lit(" "),
+                    two(_floor_div(seconds, 3600)), F.lit(":"), two(_floor_div(seconds % 3600, 60)), F.lit(":"),
+                    two(seconds % 60))
+
+
 def _entries(df: DataFrame, t: int) -> DataFrame:
     """(t, k, number, real, text): one entry per non-null value of every column, plus one per row (k = -1)."""
     items = [F.struct(F.lit(-1).alias("k"), F.lit(None).cast("bigint").alias("number"),
@@ -119,6 +149,7 @@ def _extreme_texts(df: DataFrame, scales: set[int]) -> DataFrame:
         text = (F.when(fam == "integer", number.cast("string"))
                  .when(fam == "boolean", F.when(number == 1, F.lit("true")).otherwise(F.lit("false")))
                  .when(fam == "timestamp", F.date_format(F.timestamp_micros(number), "yyyy-MM-dd HH:mm:ss"))
+                 .when(fam == "local_timestamp", _local_timestamp_text(number))
                  .when(fam == "date", F.date_from_unix_date(number.cast("int")).cast("string"))
                  .when(fam == "float", F.col(f"_{side}_float_text"))
                  .when(fam == "double", F.col(f"_{side}_double_text"))

@@ -77,3 +77,17 @@ def test_decimal_extremes_keep_every_digit(spark):
     assert (got["big"]["min_value"], got["big"]["max_value"]) == ("-9999999999999999.99", "9999999999999999.99")
     assert (got["small"]["min_value"], got["small"]["max_value"]) == ("-1.2345", "0.0001")
     assert (got["big"]["distinct_values"], got["small"]["distinct_values"], got["small"]["nulls"]) == (4, 3, 1)
+
+
+def test_local_timestamps_do_not_depend_on_the_session_zone(spark):
+    # 02:30 on 2021-03-14 does not exist in New York; as a wall-clock value it is still its own value.
+    rows = [(dt.datetime(2021, 3, 14, 2, 30),), (dt.datetime(2021, 3, 14, 3, 30),),
+            (dt.datetime(1969, 12, 31, 23, 59, 59, 999999),), (dt.datetime(2099, 1, 2, 3, 4, 5),)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = profile_columns(df, "t").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r["distinct_values"], r["min_value"], r["max_value"]) == (4, "1969-12-31 23:59:59", "2099-01-02 03:04:05")
