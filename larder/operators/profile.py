@@ -1,11 +1,12 @@
 """Column profiles: rows, nulls, distinct values, minimum and maximum per column.
 
 Every table is scanned once into a long frame of typed, order-keeping value
-keys, from which rows, nulls, distinct values and extremes are aggregated. Minimum and
-maximum follow the column's own order and are returned as text: integers and
-decimals plainly (decimals with their scale), floats as the shortest decimal
-that reads back to the same value, timestamps as ``yyyy-MM-dd HH:mm:ss``,
-booleans as ``false`` / ``true`` and strings unchanged.
+keys, from which rows, nulls, distinct values and extremes are aggregated.
+Minimum and maximum follow the column's own order and are returned as text:
+integers and decimals plainly (decimals with their scale), floats as the
+shortest decimal that reads back to the same value, timestamps as
+``yyyy-MM-dd HH:mm:ss``, booleans as ``false`` / ``true`` and strings
+unchanged.
 """
 
 from __future__ import annotations
