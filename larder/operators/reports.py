@@ -276,3 +276,15 @@ def meal_revenue_by_month(basket: DataFrame, order: DataFrame, meal: DataFrame)
     names = meal.select(F.col("id").alias("_mid"), "name")
     return (per_month.join(names, per_month["mealid"] == names["_mid"], "left")
             .select("mealid", "name", "month", "lines", "quantity", "revenue"))
+
+
+def courier_rating_trend(orderqueue: DataFrame, feedback: DataFrame, order: DataFrame) -> DataFrame:
+    """Each courier's rated completed orders and mean rating per calendar month of order creation.
+
+    ``feedback`` and ``order`` must hold each order once. Ratings are averaged
+    per (courier, month) as partial aggregates.
+    """
+    rated = rated_completed_orders(orderqueue, feedback)
+    dated = rated.join(order.select(F.col("id").alias("orderid"), "createdat"), "orderid", "inner")
+    return (dated.groupBy("courierid", F.trunc("createdat", "month").alias("month"))
+            .agg(F.count("*").cast("bigint").alias("rated_orders"), F.avg("courierrating").alias("rating")))

@@ -145,3 +145,9 @@ def meal_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return op.meal_revenue_by_month(read_table(spark, base_dir, "basket"),
                                     _orders(spark, base_dir, "id", "createdat"),
                                     read_table(spark, base_dir, "meal"))
+
+
+def courier_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each courier's monthly mean rating over completed orders, to see whether ratings improve."""
+    return op.courier_rating_trend(read_table(spark, base_dir, "order_queue"), _feedback(spark, base_dir),
+                                   _orders(spark, base_dir, "id", "createdat"))
