@@ -45,6 +45,12 @@ def plain_words(text: Column | str) -> Column:
     return F.array_remove(F.split(ascii_lower(text), BETWEEN_WORDS), "")
 
 
+def folded_words(text: Column | str) -> Column:
+    """As :func:`plain_words`, but with the letters of all alphabets in lower case, for comparing texts."""
+    body = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    return F.array_remove(F.split(F.lower(body), BETWEEN_WORDS), "")
+
+
 def spaced_words(text: Column | str) -> Column:
     """The runs of characters other than white space in ``text``; none for null."""
     body = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

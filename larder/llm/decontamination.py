@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from larder.llm.common import plain_words, read_corpus, shingle_hashes, written
+from larder.llm.common import folded_words, read_corpus, shingle_hashes, written
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -66,7 +66,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_key: str = "doc_id", item_
 
     ``first_word`` counts from 0. One row per document, item and place.
     """
-    items = items.select(F.col(item_key).alias("item_id"), plain_words(text).alias("item_words"))
+    items = items.select(F.col(item_key).alias("item_id"), folded_words(text).alias("item_words"))
     items = items.where(F.size("item_words") >= SHINGLE).select(
         "item_id", "item_words", F.size("item_words").alias("n_words"), simhash(F.col("item_words")).alias("item_print"))
     items = written(items.withColumn("item_shingles", shingle_hashes("item_words", SHINGLE)), "benchmark-items")
@@ -75,13 +75,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_key: str = "doc_id", item_
     if n_parts <= MAX_BROADCAST:
         parts = F.broadcast(parts)
 
-    texts = docs.select(F.col(doc_key).alias("doc_id"), plain_words(text).alias("words"))
+    texts = docs.select(F.col(doc_key).alias("doc_id"), folded_words(text).alias("words"))
     shingles = texts.select("doc_id", F.posexplode(shingle_hashes("words", SHINGLE)).alias("at", "shingle"))
     starts = written(shingles.join(parts, F.col("shingle") == F.col("item_shingle")).select(
         F.col("doc_id").alias("in_doc"), (F.col("at") - F.col("item_at")).alias("start"), "n_words").distinct(), "leak-windows")
     places = starts.groupBy("in_doc").agg(F.collect_list(F.struct("start", "n_words")).alias("places"))
     windows = docs.join(places, F.col(doc_key).eqNullSafe(F.col("in_doc"))).select(
-        F.col("in_doc").alias("doc_id"), "places", plain_words(text).alias("words"))
+        F.col("in_doc").alias("doc_id"), "places", folded_words(text).alias("words"))
     first = F.greatest(F.col("p.start"), F.lit(0))
     windows = windows.select("doc_id", F.explode("places").alias("p"), "words").select(
         "doc_id", first.alias("first_word"), F.col("p.n_words").alias("size"),
