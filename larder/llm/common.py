@@ -66,3 +66,11 @@ def shingle_hashes(words: str, size: int = 5) -> Column:
     w = F.col(words)
     return F.transform(F.slice(w, F.lit(1), F.greatest(F.size(w) - (size - 1), F.lit(0))),
                        lambda first, i: F.xxhash64(first, *[F.get(w, i + k) for k in range(1, size)]))
+
+
+def small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df``, a written table, marked for broadcast if it has at most ``max_rows`` rows.
+
+    A larger one is left as it is, and Spark joins it by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
