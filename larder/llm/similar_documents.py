@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from larder.llm.common import folded_words, read_corpus, written
@@ -74,8 +75,9 @@ def chosen_paths(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text's shingle set by its sketch and its paths."""
+    """Replace each text's shingle set by its sketch and its paths; texts without a shingle are left out."""
     for batch in batches:
+        batch = batch.filter(pc.greater(pc.list_value_length(batch.column("shingles")), 0))
         if not batch.num_rows:
             continue
         sets = batch.column("shingles")
@@ -214,7 +216,7 @@ def document_links(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     sets = with_set(docs).withColumn("row", F.monotonically_increasing_id())
-    signed = written(sets.where(F.size("shingles") > 0).select("row", "doc_id", "key", "check", "shingles").mapInArrow(
+    signed = written(sets.select("row", "doc_id", "key", "check", "shingles").mapInArrow(
         sign, f"row bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, key bigint, check bigint, "
               "sketch binary, steps array<struct<level:int,parent:bigint,node:bigint>>"), "signed-texts")
 
