@@ -75,13 +75,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_key: str = "doc_id", item_
     if n_parts <= MAX_BROADCAST:
         parts = F.broadcast(parts)
 
-    texts = docs.select(F.col(doc_key).alias("doc_id"), folded_words(text).alias("words"))
+    docs = docs.select(F.col(doc_key).alias("doc_id"), F.col(text).alias("text"))
+    texts = docs.select("doc_id", folded_words("text").alias("words"))
     shingles = texts.select("doc_id", F.posexplode(shingle_hashes("words", SHINGLE)).alias("at", "shingle"))
     starts = written(shingles.join(parts, F.col("shingle") == F.col("item_shingle")).select(
         F.col("doc_id").alias("in_doc"), (F.col("at") - F.col("item_at")).alias("start"), "n_words").distinct(), "leak-windows")
     places = starts.groupBy("in_doc").agg(F.collect_list(F.struct("start", "n_words")).alias("places"))
-    windows = docs.join(places, F.col(doc_key).eqNullSafe(F.col("in_doc"))).select(
-        F.col("in_doc").alias("doc_id"), "places", folded_words(text).alias("words"))
+    windows = docs.join(places, F.col("doc_id").eqNullSafe(F.col("in_doc"))).select(
+        F.col("in_doc").alias("doc_id"), "places", folded_words("text").alias("words"))
     first = F.greatest(F.col("p.start"), F.lit(0))
     windows = windows.select("doc_id", F.explode("places").alias("p"), "words").select(
         "doc_id", first.alias("first_word"), F.col("p.n_words").alias("size"),
@@ -103,7 +104,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, doc_key: str = "doc_id", it
                   text: str = "text") -> DataFrame:
     """The documents that leak no item, with their columns unchanged."""
     leaks = written(find_leaks(docs, items, doc_key, item_key, text).select(F.col("doc_id").alias("leaks")).distinct(), "leaks")
-    return docs.join(leaks, F.col(doc_key).eqNullSafe(F.col("leaks")), "left_anti")
+    return docs.join(leaks, docs[doc_key].eqNullSafe(leaks["leaks"]), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -265,4 +265,4 @@ def keep_first(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
     members = document_links(docs, text, key)
     later = members.groupBy(F.col("doc_id").alias("later")).agg(F.max("is_first").alias("first")).where("not first")
     later = written(later.select("later"), "later-copies")
-    return docs.join(later, F.col(key).eqNullSafe(F.col("later")), "left_anti")
+    return docs.join(later, docs[key].eqNullSafe(later["later"]), "left_anti")
