@@ -10,11 +10,17 @@ from larder.llm.common import written
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); a component is named by its smallest node.
 
+    First, every node's smaller neighbours are linked to the smallest of them
+    instead, which leaves few different edges in a dense group.
+
     Each round every node takes the smallest label among its neighbours, and
     then the label of the node that it names. Labels are written after every
     round, until none changes. The second step doubles the distance covered.
     """
-    both = written(edges.select("a", "b").union(edges.select(F.col("b"), F.col("a"))).distinct(), "edges")
+    below = edges.where("a <> b").groupBy(F.greatest("a", "b").alias("top")).agg(
+        F.min(F.least("a", "b")).alias("b"), F.collect_set(F.least("a", "b")).alias("others"))
+    edges = below.select(F.explode(F.array_union("others", F.array("top"))).alias("a"), "b").where("a <> b").distinct()
+    both = written(edges.union(edges.select("b", "a")).distinct(), "edges")
     labels = written(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
                      .select("node", F.least("node", "low").alias("component")), "labels")
     while True:

@@ -29,7 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from larder.llm.common import folded_words, read_corpus, written
+from larder.llm.common import folded_words, read_corpus, small, written
 from larder.llm.components import connected_components
 
 SHINGLE = 5
@@ -39,6 +39,8 @@ RUNS = 10
 DEPTH = 4
 SMALL = 64
 BLOCK = 256
+# The list of texts to compare with their whole sets is broadcast up to this number of rows.
+MAX_BROADCAST = 300_000
 # Of the sketches' 64 bytes so many must agree; texts at the threshold fall short once in 2,000 times.
 SKETCH_AGREES = 40
 
@@ -227,8 +229,11 @@ def document_links(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     wanted = written(texts.join(sized.select("node", "component", "n"), F.col("row") == F.col("node")).select(
         "row", F.col("doc_id").alias("of_doc"), F.col("key").alias("of_key"), F.col("check").alias("of_check"),
         "component", "n", "copies"), "similar-texts")
-    whole = with_set(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of_doc")))).where(
-        (F.col("key") == F.col("of_key")) & (F.col("check") == F.col("of_check")))
+    # The sets are compared by a join and not by a filter, which Spark would move below them and so build them again.
+    wanted = small(wanted, MAX_BROADCAST)
+    whole = with_set(docs.join(wanted.select("of_doc"), F.col("doc_id").eqNullSafe(F.col("of_doc")), "left_semi")).join(
+        wanted, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("key") == F.col("of_key"))
+        & (F.col("check") == F.col("of_check")))
     groups = in_blocks(whole, "component", "n", "copies", "shingles")
     links = written(groups.mapInArrow(compare_sets, "a bigint, b bigint, links bigint"), "links")
 
