@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 # Text to the minute: four-digit year, two-digit month, day, hour and minute,
@@ -9,6 +11,11 @@ from pyspark.sql import Column, functions as F
 MINUTE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
+def local_timestamp(value: dt.datetime | dt.date | str) -> Column:
+    """``value`` as a timestamp without time zone, whatever the session's time zone is."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def parse_minute_timestamp(col: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm`` text into a timestamp without time zone.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from larder.functions.labels import order_status_label, payment_status_label
 from larder.functions.numbers import round_half_away
-from larder.functions.timestamps import parse_minute_timestamp
+from larder.functions.timestamps import local_timestamp, parse_minute_timestamp
 from larder.operators.relations import bounded_broadcast
 from larder.schema import ORDER_COMPLETED, PAYMENT_PAID
 
@@ -46,7 +46,7 @@ def courier_ratings(courier: DataFrame, orderqueue: DataFrame, feedback: DataFra
 
 def in_period(df: DataFrame, col: str, start, end) -> DataFrame:
     """Rows with ``start <= col < end``; the range reaches the Parquet scan as a pushed filter."""
-    return df.where((F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end)))
+    return df.where((F.col(col) >= local_timestamp(start)) & (F.col(col) < local_timestamp(end)))
 
 
 def customer_spend(order: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.functions.numbers import round_half_even
+from larder.functions.timestamps import local_timestamp
 from larder.operators.layout import write_clustered
 from larder.operators.lookups import ready_to_assign
 from larder.operators.relations import one_per_key
@@ -36,5 +37,5 @@ def write_courier_stars_extract(spark: SparkSession, base_dir: str) -> DataFrame
 def orders_of_customer(spark: SparkSession, extract_path: str, customerid: int, start, end) -> DataFrame:
     """Read an order extract for one customer and a ``[start, end)`` creation range."""
     df = spark.read.parquet(extract_path)
-    return df.where((F.col("customerid") == customerid) & (F.col("createdat") >= F.lit(start))
-                    & (F.col("createdat") < F.lit(end)))
+    return df.where((F.col("customerid") == customerid) & (F.col("createdat") >= local_timestamp(start))
+                    & (F.col("createdat") < local_timestamp(end)))

@@ -96,10 +96,15 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _orders_of(base_dir: str) -> str:
+    """The order table of ``base_dir`` as a pattern, which a stream reads whether it is one file or a folder of files."""
+    return f"{base_dir.rstrip('/')}/food_order.parque[t]"
+
+
 def order_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the order file of ``base_dir`` as a stream, each order once; returns the target table."""
     target, checkpoint = fresh_path(spark, "orders-ingested"), fresh_path(spark, "orders-ingest-checkpoint")
-    run_to_end(start_order_ingest(spark, base_dir, target, checkpoint, file_glob="food_order.parquet"))
+    run_to_end(start_order_ingest(spark, _orders_of(base_dir), target, checkpoint))
     return read_ingested(spark, target)
 
 
@@ -107,6 +112,5 @@ def order_stream_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running daily order counts and revenue over the order stream of ``base_dir``."""
     target, totals = fresh_path(spark, "orders-ingested"), fresh_path(spark, "orders-daily")
     checkpoint = fresh_path(spark, "orders-daily-checkpoint")
-    run_to_end(start_order_ingest(spark, base_dir, target, checkpoint, totals_path=totals,
-                                  file_glob="food_order.parquet"))
+    run_to_end(start_order_ingest(spark, _orders_of(base_dir), target, checkpoint, totals_path=totals))
     return daily_totals(spark, totals)
