@@ -29,6 +29,9 @@ NULL_TEXT = "\\N"
 
 # Decimal text as entered: optional sign, digits, '.' as the decimal point.
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# Among such texts, those below 0 and those above 1, however many digits they have.
+BELOW_ZERO_PATTERN = r"^-[0.]*[1-9]"
+ABOVE_ONE_PATTERN = r"^\+?0*([2-9]|1[0-9]|1\.0*[1-9])"
 
 
 def row_key(spec: TableSpec) -> Column:
@@ -41,22 +44,17 @@ def _strip(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+\z", "")
 
 
-def decimal_text_value(col: Column) -> Column:
-    """The decimal value of text such as ' 0.15 ' (outer white space ignored), else null."""
-    s = _strip(col)
-    return F.when(s.rlike(DECIMAL_TEXT_PATTERN), s.try_cast("decimal(38,18)"))
-
-
 def text_percent_problem(col: Column) -> Column:
-    """Problem of a percent held as text: null, not_a_number, below_zero or above_one."""
+    """Problem of a percent held as text: null, not_a_number, below_zero or above_one.
+
+    Outer white space is ignored. The range is judged on the digits as written,
+    so no rounding can bring a value into it.
+    """
     s = _strip(col)
-    value = decimal_text_value(col)
     return (F.when(col.isNull(), F.lit("null"))
              .when(~s.rlike(DECIMAL_TEXT_PATTERN), F.lit("not_a_number"))
-             .when(value.isNull() & s.startswith("-"), F.lit("below_zero"))
-             .when(value.isNull(), F.lit("above_one"))
-             .when(value < 0, F.lit("below_zero"))
-             .when(value > 1, F.lit("above_one")))
+             .when(s.rlike(BELOW_ZERO_PATTERN), F.lit("below_zero"))
+             .when(s.rlike(ABOVE_ONE_PATTERN), F.lit("above_one")))
 
 
 def price_problem(col: Column) -> Column:
@@ -218,31 +216,6 @@ def union_all(parts: list[DataFrame | None]) -> DataFrame:
     return out
 
 
-def rule_violation_counts(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """(table, rule, violations) for every rule of ``spec``, zero counts included.
-
-    Row rules are summed in one aggregate over the table. Key rules sum the row
-    counts of their offending key groups, so no result is joined back to rows.
-    """
-    rules = row_rules(spec, df)
-    sums = [F.coalesce(F.sum(F.when(r.fails, 1).otherwise(0)), F.lit(0)).cast("bigint").alias(r.name)
-            for r in rules]
-    row_part = df.agg(*sums)
-    row_part = row_part.select(F.explode(F.array(*[
-        F.struct(F.lit(r.name).alias("rule"), F.col(f"`{r.name}`").alias("violations")) for r in rules
-    ])).alias("v")).select("v.rule", "v.violations")
-
-    def total(rows: DataFrame, name: str) -> DataFrame:
-        return rows.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")) \
-                   .select(F.lit(name).alias("rule"), "violations")
-
-    key_parts = [total(duplicate_or_null_keys(df, spec), "primary_key")]
-    key_parts += [total(repeated_values(df, c), f"unique:{c}") for c in spec.unique]
-    key_parts += [total(orphan_values(df, fk.column, parents[fk.parent], fk.parent_column),
-                        f"foreign_key:{fk.column}") for fk in spec.foreign_keys]
-    out = union_all([row_part, *key_parts])
-    return out.select(F.lit(spec.name).alias("table"), "rule", "violations")
-
 
 @dataclass(frozen=True)
 class _KeyedRule:
@@ -392,8 +365,7 @@ def coerce_promocodes(promocode: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``yyyy-MM-dd HH:mm`` text. ``rejected`` holds the raw row with the name of
     the first failing column.
     """
-    value = decimal_text_value(F.col("discount"))
-    discount_ok = value.isNotNull() & (value >= 0) & (value <= 1)
+    discount_ok = text_percent_problem(F.col("discount")).isNull()
     from_ok = F.col("validfrom").isNull() | parse_minute_timestamp("validfrom").isNotNull()
     until_ok = F.col("validuntil").isNull() | parse_minute_timestamp("validuntil").isNotNull()
     failing = (F.when(~discount_ok, F.lit("discount"))
@@ -401,7 +373,7 @@ def coerce_promocodes(promocode: DataFrame) -> tuple[DataFrame, DataFrame]:
                 .when(~until_ok, F.lit("validuntil")))
     tagged = promocode.withColumn("_failing", failing)
     converted = tagged.where(F.col("_failing").isNull()).select(
-        "id", "code", value.cast("decimal(5,4)").alias("discount"), "isactive", "rules",
+        "id", "code", _strip(F.col("discount")).try_cast("decimal(5,4)").alias("discount"), "isactive", "rules",
         parse_minute_timestamp("validfrom").alias("validfrom"),
         parse_minute_timestamp("validuntil").alias("validuntil"), "description")
     rejected = tagged.where(F.col("_failing").isNotNull()).withColumnRenamed("_failing", "failing_column")
@@ -410,8 +382,7 @@ def coerce_promocodes(promocode: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def promocode_conversion_fails(promocode: DataFrame) -> Column:
     """True for a raw promotion row that :func:`coerce_promocodes` sets aside."""
-    value = decimal_text_value(F.col("discount"))
-    discount_ok = value.isNotNull() & (value >= 0) & (value <= 1)
+    discount_ok = text_percent_problem(F.col("discount")).isNull()
     from_ok = F.col("validfrom").isNull() | parse_minute_timestamp("validfrom").isNotNull()
     until_ok = F.col("validuntil").isNull() | parse_minute_timestamp("validuntil").isNotNull()
     return ~(discount_ok & from_ok & until_ok)

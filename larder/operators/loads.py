@@ -73,10 +73,12 @@ def validated_append(batch: DataFrame, target_path: str, spec: TableSpec,
     """Check ``batch`` against every rule of ``spec`` and the table at ``target_path``.
 
     Returns (rule, violations). The batch is appended to the target only when
-    every count is zero; otherwise the target is left unchanged.
+    every count is zero; otherwise the target is left unchanged. The batch is
+    read once, so the rows written are the rows checked.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
+    batch = batch.checkpoint(eager=True)
     target = spark.read.schema(spec.schema).parquet(target_path)
     counts = batch_rule_counts(batch, target, spec, parents).checkpoint(eager=True)
     broken = counts.where(F.col("violations") > 0).limit(1).count()

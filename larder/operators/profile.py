@@ -11,7 +11,7 @@ unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from larder.functions.numbers import float_text, with_float_text
 
@@ -206,10 +206,11 @@ def profile_tables(tables: dict[str, DataFrame], approximate: bool = False) -> D
             F.min("number").alias("lo_number"), F.max("number").alias("hi_number"),
             F.min("real").alias("lo_real"), F.max("real").alias("hi_real"),
             F.min("text").alias("lo_text"), F.max("text").alias("hi_text"))
-    rows = per_column.where(F.col("k") == -1).select("t", F.col("_values").cast("bigint").alias("rows"))
+    # Every table has one more line, -1, whose values are its rows.
+    meta += [(t, -1, name, None, "rows", None) for t, name in enumerate(tables)]
     columns = spark.createDataFrame(meta, "t int, k int, table string, column string, family string, scale int")
-    joined = (F.broadcast(columns).join(rows, "t", "left")
-              .join(per_column.where(F.col("k") >= 0), ["t", "k"], "left"))
+    table_rows = F.max(F.when(F.col("k") == -1, F.col("_values"))).over(Window.partitionBy("t"))
+    joined = columns.join(per_column, ["t", "k"], "left").withColumn("rows", table_rows).where("k >= 0")
     if others:
         joined = joined.join(_union(others), ["t", "k"], "left")
     else:

@@ -1,36 +1,15 @@
-"""Relational helpers shared by the jobs: de-duplication and bounded broadcasts."""
+"""Relational helpers shared by the jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
-
-# A side of a join is broadcast only when it holds at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import DataFrame
 
 
 def one_per_key(df: DataFrame, keys: list[str] | str) -> DataFrame:
     """Keep one row per key where rows with equal keys are identical copies.
 
-    The de-duplication is a hash aggregate on the key, so its shuffle spreads
-    evenly however skewed the other columns are, and copies that meet in one
-    input partition collapse before the shuffle.
+    Copies that meet in one input partition collapse before the shuffle, which
+    is on the key alone and so spreads evenly however skewed other columns are.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return df.dropDuplicates(keys)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking that it is small.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unchanged, so Spark plans a shuffled join and adaptive execution can still
-    split skewed partitions or switch to a broadcast from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def with_marker(df: DataFrame, name: str = "_matched") -> DataFrame:
-    """Add a constant true column that shows, after an outer join, that a row matched."""
-    return df.withColumn(name, F.lit(True))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from larder.functions.labels import order_status_label, payment_status_label
 from larder.functions.numbers import round_half_away
 from larder.functions.timestamps import local_timestamp, parse_minute_timestamp
-from larder.operators.relations import bounded_broadcast
 from larder.schema import ORDER_COMPLETED, PAYMENT_PAID
 
 # Sums of decimal(18,2) money are decimal(28,2), however they are pre-aggregated.
@@ -68,7 +67,7 @@ def customer_spend_by_city(order: DataFrame, customer: DataFrame, city: DataFram
     per_city = located.groupBy("cityid").agg(
         F.count("*").alias("customers"), F.sum("orders").alias("orders"),
         F.sum("total").cast(MONEY_SUM).alias("total"))
-    names = bounded_broadcast(city.select(F.col("id").alias("_city"), F.col("name").alias("city_name")))
+    names = city.select(F.col("id").alias("_city"), F.col("name").alias("city_name"))
     return (per_city.join(names, per_city["cityid"] == names["_city"], "left")
             .select("cityid", "city_name", "customers", "orders", "total"))
 
@@ -112,9 +111,9 @@ def bound_check(raw: Column, check: Column) -> Column:
 
 def promocode_validity(applied: DataFrame, order: DataFrame, promocode: DataFrame) -> DataFrame:
     """Whether each applied promotion was active and inside its window when the order was made."""
-    codes = bounded_broadcast(promocode.select(
+    codes = promocode.select(
         F.col("id").alias("promocodeid"), "isactive",
-        F.col("validfrom").alias("_from_raw"), F.col("validuntil").alias("_until_raw")))
+        F.col("validfrom").alias("_from_raw"), F.col("validuntil").alias("_until_raw"))
     pairs = applied.select("orderid", "promocodeid").distinct()
     orders = order.select(F.col("id").alias("orderid"), "createdat")
     joined = pairs.join(orders, "orderid", "inner").join(codes, "promocodeid", "inner")
@@ -155,8 +154,7 @@ def meal_ratings(meal: DataFrame, basket: DataFrame, feedback: DataFrame) -> Dat
 
 def price_drift(basket: DataFrame, meal: DataFrame) -> DataFrame:
     """Basket lines whose order-time price differs from the current menu price."""
-    menu = bounded_broadcast(meal.select(F.col("id").alias("_meal"), "price")
-                             .where(F.col("price").isNotNull()))
+    menu = meal.select(F.col("id").alias("_meal"), "price").where(F.col("price").isNotNull())
     lines = basket.where(F.col("positionprice").isNotNull())
     joined = lines.join(menu, lines["mealid"] == menu["_meal"], "inner")
     return (joined.where(F.col("positionprice") != F.col("price"))
@@ -288,3 +286,28 @@ def courier_rating_trend(orderqueue: DataFrame, feedback: DataFrame, order: Data
     dated = rated.join(order.select(F.col("id").alias("orderid"), "createdat"), "orderid", "inner")
     return (dated.groupBy("courierid", F.trunc("createdat", "month").alias("month"))
             .agg(F.count("*").cast("bigint").alias("rated_orders"), F.avg("courierrating").alias("rating")))
+
+
+def promocode_discount_given(entries: DataFrame, order: DataFrame, promocode: DataFrame) -> DataFrame:
+    """Orders and money per promotion and month; discounts taken back count against it."""
+    months = order.select(F.col("id").alias("orderid"), F.trunc("createdat", "month").alias("month"))
+    given = (entries.select("orderid", "promocodeid", "amount").join(months, "orderid")
+             .groupBy("promocodeid", "month", "orderid").agg(F.sum("amount").alias("amount"))
+             .groupBy("promocodeid", "month").agg(F.count("orderid").alias("orders"),
+                                                  F.sum("amount").cast(MONEY_SUM).alias("discount")))
+    codes = promocode.select(F.col("id").alias("_promotion"), "code")
+    return given.join(codes, given["promocodeid"] == codes["_promotion"], "left").select(
+        "promocodeid", "month", "code", "orders", "discount")
+
+
+def order_funnel(order: DataFrame, status_log: DataFrame) -> DataFrame:
+    """Orders per month by the statuses that they reached, the cancelled ones by the last step before."""
+    steps = {"preparing": 1, "delivering": 2, "completed": 3, "cancelled": 4}
+    reached = status_log.groupBy("orderid").agg(
+        *[F.coalesce(F.bool_or(F.col("status") == n), F.lit(False)).alias(s) for s, n in steps.items()])
+    lost = {"lost_waiting": ~F.col("preparing") & ~F.col("delivering"),
+            "lost_preparing": F.col("preparing") & ~F.col("delivering"), "lost_delivering": F.col("delivering")}
+    joined = order.join(reached, order["id"] == reached["orderid"], "left")
+    return joined.groupBy(F.trunc("createdat", "month").alias("month")).agg(
+        F.count("*").alias("orders"), *[F.count_if(F.col(s)).alias(s) for s in steps],
+        *[F.count_if(F.col("cancelled") & at).alias(s) for s, at in lost.items()])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.operators import audits as op
 from larder.schema import SPECS, TABLES
+from larder.session import fresh_path
 from larder.sources.tables import read_table
 from larder.functions.timestamps import minute_timestamp_ok, parse_minute_timestamp
 
@@ -84,8 +85,13 @@ def parse_promocode_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def coerce_promocodes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw promotion rows converted to their declared types; rows that do not convert are left out."""
-    converted, _rejected = op.coerce_promocodes(read_table(spark, base_dir, "promocode"))
+    """Raw promotion rows converted to their declared types.
+
+    Rows that do not convert are written to a new ``promocode-rejected`` folder
+    under the checkpoint folder, each with its first failing column.
+    """
+    converted, rejected = op.coerce_promocodes(read_table(spark, base_dir, "promocode"))
+    rejected.write.parquet(fresh_path(spark, "promocode-rejected"))
     return converted
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.functions.text import full_name
+from larder.functions.timestamps import local_timestamp, parse_minute_timestamp
 from larder.operators import changes as op
 from larder.session import fresh_path
 from larder.sources.tables import read_table
@@ -58,3 +59,10 @@ def order_review_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     named = _with_customer_name(snap, read_table(spark, base_dir, "buyer"))
     kept = op.delete_using(named, _low_rated(spark, base_dir), "id", "orderid")
     return op.write_table(kept, fresh_path(spark, "order-cleanup"))
+
+
+def deactivate_expired_promocodes(spark: SparkSession, base_dir: str, now: str = "2023-07-01") -> DataFrame:
+    """The promotions as a new table, with those that end at or before ``now`` switched off."""
+    expired = F.coalesce(parse_minute_timestamp("validuntil") <= local_timestamp(now), F.lit(False))
+    updated = op.update_set(read_table(spark, base_dir, "promocode"), {"isactive": F.lit(False)}, expired)
+    return op.write_table(updated, fresh_path(spark, "promocode-active"))

@@ -34,8 +34,13 @@ def write_courier_stars_extract(spark: SparkSession, base_dir: str) -> DataFrame
     return write_clustered(courier, fresh_path(spark, "courier-stars"), ["stars", "id"], include=["ratingavg"])
 
 
-def orders_of_customer(spark: SparkSession, extract_path: str, customerid: int, start, end) -> DataFrame:
-    """Read an order extract for one customer and a ``[start, end)`` creation range."""
-    df = spark.read.parquet(extract_path)
-    return df.where((F.col("customerid") == customerid) & (F.col("createdat") >= local_timestamp(start))
-                    & (F.col("createdat") < local_timestamp(end)))
+def orders_of_customer(spark: SparkSession, base_dir: str, customerid: int = 1,
+                       start: str = "2023-01-01", end: str = "2023-02-01") -> DataFrame:
+    """One customer's orders created in ``[start, end)``, answered from a newly written order extract."""
+    return customer_period(write_order_customer_extract(spark, base_dir), customerid, start, end)
+
+
+def customer_period(extract: DataFrame, customerid: int, start, end) -> DataFrame:
+    """The rows of an order extract for one customer and a ``[start, end)`` creation range."""
+    return extract.where((F.col("customerid") == customerid) & (F.col("createdat") >= local_timestamp(start))
+                         & (F.col("createdat") < local_timestamp(end)))

@@ -11,7 +11,7 @@ from larder.operators import search
 from larder.operators.changes import write_table
 from larder.operators.relations import one_per_key
 from larder.session import fresh_path
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, table_path
 
 
 def _orders(spark, base_dir, *cols):
@@ -151,3 +151,16 @@ def courier_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each courier's monthly mean rating over completed orders, to see whether ratings improve."""
     return op.courier_rating_trend(read_table(spark, base_dir, "order_queue"), _feedback(spark, base_dir),
                                    _orders(spark, base_dir, "id", "createdat"))
+
+
+def promocode_discount_given(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Money given away per promotion and month of the order."""
+    entries = one_per_key(spark.read.parquet(table_path(base_dir, "discount_entry")), "id")
+    return op.promocode_discount_given(entries, _orders(spark, base_dir, "id", "createdat"),
+                                       read_table(spark, base_dir, "promocode"))
+
+
+def order_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each month's orders got, and at which step the cancelled ones were lost."""
+    return op.order_funnel(_orders(spark, base_dir, "id", "createdat"),
+                           spark.read.parquet(table_path(base_dir, "order_status_log")))

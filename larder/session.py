@@ -19,15 +19,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for this session.
 
-    The folder comes from ``spark.checkpoint.dir``. When it is unset the folder
-    falls back to a ``_larder`` folder inside the SQL warehouse location, which
-    on a cluster is shared storage as well, and registers it as the checkpoint
-    folder so that ``DataFrame.checkpoint`` works.
+    The folder comes from ``spark.checkpoint.dir``. When it is unset, a session on
+    one machine uses a ``_larder`` folder inside the SQL warehouse location; on a
+    cluster this raises an error, since that location may be local to a machine.
+    The folder is registered so that ``DataFrame.checkpoint`` works.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage to run on {master}")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_larder"
     if spark.sparkContext.getCheckpointDir() is None:

@@ -25,7 +25,3 @@ def scan_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet`` with its declared schema."""
     return scan_table(spark, table_path(base_dir, name), SPECS[name])
-
-
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base_dir, n) for n in names]

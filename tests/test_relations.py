@@ -1,27 +1,8 @@
-"""Broadcast hints are given only to sides whose size was checked, and copies collapse per key."""
+"""Copies collapse to one row per key."""
 
 from __future__ import annotations
 
-from larder.operators.relations import bounded_broadcast, one_per_key
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_broadcast_only_within_the_bound(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(5).withColumnRenamed("id", "k")
-        hinted = big.join(bounded_broadcast(small, max_rows=10), "k")
-        assert "BroadcastHashJoin" in _plan(hinted)
-        assert hinted.count() == 5
-        unhinted = big.join(bounded_broadcast(spark.range(50).withColumnRenamed("id", "k"), max_rows=10), "k")
-        assert "BroadcastHashJoin" not in _plan(unhinted)
-        assert unhinted.count() == 50
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+from larder.operators.relations import one_per_key
 
 
 def test_one_per_key_keeps_one_copy(spark):
