@@ -110,8 +110,12 @@ def passes(failed: Column, rules: tuple[str, ...]) -> Column:
 
 def keep_good(docs: DataFrame, version: str = "2", text: str = "text") -> DataFrame:
     """The documents that the policy ``version`` accepts, with their columns unchanged."""
-    into = free_name(docs, "ledger")
-    return with_ledger(docs, text, into).where(passes(F.col(into)["failed"], POLICIES[version])).drop(into)
+    into, good = free_name(docs, "ledger"), free_name(docs, "good")
+    judged = with_ledger(docs, text, into)
+    # A plain filter would be moved below the measurements, and split a text again for every word of it.
+    # Spark does not move one on an exploded column.
+    return judged.withColumn(good, F.explode(F.array(passes(F.col(into)["failed"], POLICIES[version])))).where(
+        F.col(good)).drop(into, good)
 
 
 def ablation(ledger: DataFrame, rules: tuple[str, ...], failed: str = "failed") -> DataFrame:
