@@ -1,12 +1,13 @@
 """Delete runs of lines that an earlier document, or an earlier part of the same one, already has.
 
-Two or more consecutive lines that occur earlier are deleted; single shared
-lines stay, since short lines meet by chance. Lines without a word are skipped
-when runs are compared, and kept.
-
-The method is winnowing. In every window of ``min_lines`` lines the one with the
-smallest hash is a fingerprint, so two texts that share such a window share its
-fingerprint. Fingerprints that occur once are dropped. From each of the others
+Two or more consecutive lines that occur earlier are deleted, and so is a single
+line of ``LONG_LINE`` words or more: a passage written as one paragraph. Shorter
+lines stay when they are shared alone, since they meet by chance. Lines without
+a word are skipped when runs are compared, and kept.
+
+The method is winnowing. A window is a long line, or ``min_lines`` lines of which
+one at least is short. In every window the line with the smallest hash is a
+fingerprint, so two texts that share a window share its fingerprint. Fingerprints that occur once are dropped. From each of the others
 the match is extended both ways: every window that it stands for is compared
 with the first place that has the same lines, and windows found earlier are
 deleted. Overlapping windows add up to the whole repeated run. No pairs are
@@ -24,30 +25,39 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from larder.llm.common import free_name, read_corpus, written
 
 MIN_LINES = 2
+LONG_LINE = 20
+HAS_LONG_LINE = rf"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{LONG_LINE - 1}}}[^\x20\x09-\x0D]"
 
 
 def line_hashes(text: str) -> Column:
-    """(at, hash) for every line of ``text`` that has a word, in order; ``at`` counts all lines from 0."""
+    """(at, hash, long) for every line of ``text`` that has a word, in order; ``at`` counts all lines from 0."""
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
     placed = F.transform(lines, lambda x, i: F.struct(i.alias("at"), x.alias("line")))
     return F.transform(F.filter(placed, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]")),
-                       lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash")))
+                       lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash"),
+                                          x["line"].rlike(HAS_LONG_LINE).alias("long")))
 
 
 def line_windows(lines: str, min_lines: int) -> Column:
-    """Every run of ``min_lines`` lines of the array column ``lines``.
+    """Every window of the array column ``lines``: each long line, and each run of ``min_lines`` with a short one.
 
     Each has its number, its lines' numbers, a hash of its content, and its
     fingerprint: the smallest line hash, with the last place that has it.
     """
-    def window(start: Column) -> Column:
-        run = F.slice(lines, start, F.lit(min_lines))
+    def window(start: Column, length: int) -> Column:
+        run = F.slice(lines, start, F.lit(length))
         smallest = F.array_min(F.transform(run, lambda x, i: F.struct(x["hash"].alias("hash"), (-i).alias("back"))))
         return F.struct(start.alias("start"), F.transform(run, lambda x: x["at"]).alias("lines"),
                         F.xxhash64(F.transform(run, lambda x: x["hash"])).alias("content"),
                         smallest["hash"].alias("mark"), (start - smallest["back"]).alias("marked"))
 
-    return F.transform(F.sequence(F.lit(1), F.size(lines) - (min_lines - 1)), window)
+    def mixed(i: Column) -> Column:
+        run = F.slice(lines, i + 1, F.lit(min_lines))
+        return (F.size(run) == min_lines) & F.exists(run, lambda x: ~x["long"])
+
+    alone = F.transform(lines, lambda x, i: F.when(x["long"], window(i + 1, 1)))
+    together = F.transform(lines, lambda x, i: F.when(mixed(i), window(i + 1, min_lines)))
+    return F.array_compact(F.concat(alone, together))
 
 
 def repeated_line_numbers(docs: DataFrame, row: str, key: str, text: str, min_lines: int = MIN_LINES) -> DataFrame:
@@ -56,7 +66,6 @@ def repeated_line_numbers(docs: DataFrame, row: str, key: str, text: str, min_li
     ``row`` is a column that tells rows with equal ``key`` apart.
     """
     hashed = docs.select(F.col(row).alias("row"), F.col(key).alias("key"), line_hashes(text).alias("lines"))
-    hashed = hashed.where(F.size("lines") >= min_lines)
     rows = written(hashed.select("row", "key", line_windows("lines", min_lines).alias("windows")), "line-windows")
 
     marks = rows.select(F.explode(F.array_distinct(F.transform(

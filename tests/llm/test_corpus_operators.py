@@ -145,6 +145,16 @@ def test_repeated_runs_of_lines_go(spark, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_a_long_line_repeated_alone_goes(spark):
+    short = invented(30, line_dedup.LONG_LINE - 1)
+    rows = [(1, f"first\n{PASSAGE}\nsecond"), (2, f"third\n  {PASSAGE}"), (3, f"{PASSAGE}\nfourth\n{PASSAGE}"), (4, PASSAGE),
+            (5, short), (6, f"{short}\nfifth"), (7, f"{short} word"), (8, f"sixth\n{short} word\nfifth"),
+            (9, f"{PASSAGE}\nfourth")]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {
+        1: rows[0][1], 2: rows[1][1], 3: "fourth", 5: short, 6: rows[5][1], 7: rows[6][1], 8: "sixth\nfifth"}
+
+
 def test_class_model_beats_single_words_on_held_out_text(spark, nothing):
     rng = random.Random(3)
     pairs = [(f"n{i}", f"v{i}") for i in range(40)]
