@@ -197,11 +197,10 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the ranges of every text, and hash what lies outside them."""
     for batch in batches:
         out = []
-        for text, copy, spans in zip(batch.column("bytes"), batch.column("copy").to_pylist(), batch.column("spans").to_pylist()):
+        for text, spans in zip(batch.column("bytes"), batch.column("spans").to_pylist()):
             text = text.as_py()
-            spans = [{"start": 0, "end": len(text)}] if copy and len(text) >= LENGTH else spans or []
             kept, end, joined = sha256(), 0, []
-            for span in sorted(spans, key=lambda s: s["start"]):
+            for span in sorted(spans or [], key=lambda s: s["start"]):
                 if joined and span["start"] <= joined[-1][1]:
                     joined[-1][1] = max(joined[-1][1], span["end"])
                 else:
@@ -227,10 +226,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     body = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63)).alias("id"),
                         F.xxhash64(body).alias("digest"), body.cast("binary").alias("bytes"))
-    alike = written(texts.select("id", "digest", F.xxhash64(F.lit("check"), "bytes").alias("check")), "text-hashes")
+    alike = written(texts.select("id", "digest", F.xxhash64(F.lit("check"), "bytes").alias("check"),
+                                 F.length("bytes").cast("bigint").alias("n_bytes")), "text-hashes")
     first = alike.groupBy("digest", "check").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = written(alike.join(first, ["digest", "check"]).where("id > first").select(
-        F.col("id").alias("copy_id"), F.col("digest").alias("copy_digest")).distinct(), "text-copies")
+        F.col("id").alias("copy_id"), F.col("digest").alias("copy_digest"), "n_bytes").distinct(), "text-copies")
     is_copy = (F.col("id") == F.col("copy_id")) & (F.col("digest") == F.col("copy_digest"))
     unlike = texts.join(small(copies, MAX_BROADCAST), is_copy, "left_anti").where(F.length("bytes") >= LENGTH)
 
@@ -240,17 +240,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     sites = written(found.join(again, F.col("mark") == F.col("again")).groupBy(
         F.col("id").alias("in_id"), F.col("digest").alias("in_digest")).agg(
         F.collect_set(F.struct("place", "mark")).alias("sites")), "repeated-marks")
-    pieces = unlike.join(small(sites, MAX_BROADCAST), (F.col("id") == F.col("in_id")) & (F.col("digest") == F.col("in_digest")))
-    pieces = pieces.select("id", "digest", "bytes", "sites").mapInArrow(
+    # Both joins below need the texts by id and digest, with the same columns, so Spark shuffles them once.
+    pieces = texts.join(sites, (F.col("id") == F.col("in_id")) & (F.col("digest") == F.col("in_digest")))
+    pieces = pieces.select("doc_id", "id", "digest", "bytes", "sites").mapInArrow(
         surroundings, "id bigint, digest bigint, place int, mark bigint, before int, size int, piece binary")
     spans = pieces.repartition("mark").sortWithinPartitions("mark").mapInArrow(
         compare_pieces, "id bigint, digest bigint, start bigint, end bigint")
-    spans = written(spans.groupBy(F.col("id").alias("of_id"), F.col("digest").alias("of_digest")).agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-ranges")
-
-    judged = texts.join(small(copies, MAX_BROADCAST), is_copy, "left").join(
-        small(spans, MAX_BROADCAST), (F.col("id") == F.col("of_id")) & (F.col("digest") == F.col("of_digest")), "left")
-    return judged.select("doc_id", "bytes", F.col("copy_id").isNotNull().alias("copy"), "spans").mapInArrow(
+    whole = copies.where(F.col("n_bytes") >= LENGTH).select(
+        F.col("copy_id").alias("id"), F.col("copy_digest").alias("digest"), F.lit(0).cast("bigint").alias("start"),
+        F.col("n_bytes").alias("end"))
+    spans = spans.unionByName(whole).groupBy(F.col("id").alias("of_id"), F.col("digest").alias("of_digest")).agg(
+        F.collect_set(F.struct("start", "end")).alias("spans"))
+    judged = texts.join(spans, (F.col("id") == F.col("of_id")) & (F.col("digest") == F.col("of_digest")), "left")
+    return judged.select("doc_id", "bytes", "spans").mapInArrow(
         cut_texts, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, n_removed bigint, "
                    "n_spans bigint, kept_sha256 string, removed array<struct<start:bigint,end:bigint>>")
 
