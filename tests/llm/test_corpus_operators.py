@@ -184,3 +184,13 @@ def test_near_copied_passages(docs, nothing):
     found = {(r["doc_id"], r["of_doc_id"]) for r in passages.find_passages(docs).collect()}
     assert found == {(2, 1), (3, 1), (5, 4)}
     assert passages.find_passages(nothing).count() == 0
+
+
+def test_a_short_passage_amid_unrelated_text_is_found(spark):
+    rows, n = [], 30
+    for i in range(n):
+        passage = invented(1000 + i, 50)
+        rows += [(2 * i + k, f"{invented(2000 + 2 * i + k, 400)} {passage} {invented(3000 + 2 * i + k, 400)}") for k in (0, 1)]
+    found = passages.find_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert all(r["of_doc_id"] == r["doc_id"] - 1 and abs(r["first_word"] - 400) < 10 and r["n_words"] < 60 for r in found)
+    assert len({r["doc_id"] for r in found}) >= 0.8 * n
