@@ -193,4 +193,15 @@ def test_a_short_passage_amid_unrelated_text_is_found(spark):
         rows += [(2 * i + k, f"{invented(2000 + 2 * i + k, 400)} {passage} {invented(3000 + 2 * i + k, 400)}") for k in (0, 1)]
     found = passages.find_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert all(r["of_doc_id"] == r["doc_id"] - 1 and abs(r["first_word"] - 400) < 10 and r["n_words"] < 60 for r in found)
-    assert len({r["doc_id"] for r in found}) >= 0.8 * n
+    assert len({r["doc_id"] for r in found}) == n
+
+
+def test_later_copies_meet_though_the_earliest_has_only_a_part(spark):
+    rows, n = [], 30
+    for i in range(n):
+        parts = [invented(4000 + 3 * i + k, 60) for k in range(3)]
+        rows.append((3 * i, f"{invented(5000 + i, 200)} {parts[1]} {invented(6000 + i, 200)}"))
+        rows += [(3 * i + k, f"{invented(7000 + 2 * i + k, 200)} {' '.join(parts)} {invented(8000 + 2 * i + k, 200)}") for k in (1, 2)]
+    found = passages.find_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    whole = {r["doc_id"] for r in found if r["of_doc_id"] == r["doc_id"] - 1 and r["n_words"] >= 180}
+    assert whole == {3 * i + 2 for i in range(n)}
