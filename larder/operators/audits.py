@@ -137,7 +137,10 @@ def audit_checks(df: DataFrame, spec: TableSpec) -> DataFrame | None:
 
 
 def audit_domains(df: DataFrame, spec: TableSpec) -> DataFrame | None:
-    """(table, column, row_key, problem, rows): prices below zero or null, fractions outside [0, 1]."""
+    """(table, column, row_key, problem, rows): prices below zero or null, fractions outside [0, 1].
+
+    Rows that share a key can have different problems; each problem gets a row of its own.
+    """
     cols = (*spec.price_columns, *spec.percent_columns)
     if not cols:
         return None
@@ -145,8 +148,8 @@ def audit_domains(df: DataFrame, spec: TableSpec) -> DataFrame | None:
                     F.struct(F.lit(c).alias("column"), domain_problem(spec, df, c).alias("problem")))
              for c in cols]
     out = (df.select(row_key(spec).alias("row_key"), F.explode(F.array_compact(F.array(*items))).alias("v"))
-           .groupBy(F.col("v.column").alias("column"), "row_key")
-           .agg(F.min("v.problem").alias("problem"), F.count("*").alias("rows")))
+           .groupBy(F.col("v.column").alias("column"), "row_key", F.col("v.problem").alias("problem"))
+           .agg(F.count("*").alias("rows")))
     return _with_table(out, spec.name).select("table", "column", "row_key", "problem", "rows")
 
 

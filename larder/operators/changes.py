@@ -142,19 +142,23 @@ def update_from(target: DataFrame, source: DataFrame, target_key: str, source_ke
                 assignments: dict[str, Column]) -> DataFrame:
     """``UPDATE target SET ... FROM source WHERE target_key = source_key``.
 
-    ``source`` must hold at most one row per key. Matched rows take the
-    assigned values, computed from ``source`` columns; unmatched rows keep
-    theirs (a new column stays null). A marker column tells a match from a
-    matched null value. The row count never changes.
+    ``source`` must hold at most one row per key: a target row that meets a
+    repeated key stops the job, since which values it should take is open.
+    Matched rows take the assigned values, computed from ``source`` columns;
+    unmatched rows keep theirs (a new column stays null). A marker column tells
+    a match from a matched null value. The row count never changes.
     """
-    src = source.select(F.col(source_key).alias("_skey"),
-                        *[e.alias(f"_set_{c}") for c, e in assignments.items()],
-                        F.lit(True).alias(_MARK))
+    repeated = F.raise_error(F.concat(F.lit(f"several source rows have the {source_key} "), F.col("_skey").cast("string")))
+    src = (source.where(F.col(source_key).isNotNull())
+           .select(F.col(source_key).alias("_skey"), F.struct(
+               *[e.alias(f"_set_{c}") for c, e in assignments.items()], F.lit(True).alias(_MARK)).alias("_row"))
+           .groupBy("_skey").agg(F.first("_row").alias("_row"), F.count("*").alias("_rows"))
+           .select("_skey", "_row.*", "_rows"))
     joined = target.join(src, target[target_key] == src["_skey"], "left")
     out = {}
     for c in assignments:
         old = F.col(c) if c in target.columns else F.lit(None)
-        out[c] = F.when(F.col(_MARK), F.col(f"_set_{c}")).otherwise(old)
+        out[c] = F.when(F.col("_rows") > 1, repeated).when(F.col(_MARK), F.col(f"_set_{c}")).otherwise(old)
     cols = [*target.columns, *[c for c in assignments if c not in target.columns]]
     return joined.withColumns(out).select(*cols)
 

@@ -49,7 +49,8 @@ def field_text(col: str, dtype: T.DataType, delimiter: str) -> Column:
     elif isinstance(dtype, T.BooleanType):
         text = F.when(c, F.lit("t")).when(~c, F.lit("f"))
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        text = F.regexp_replace(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.?0+$", "")
+        # A cast keeps local times as they are; date_format would move them through the session's time zone.
+        text = c.cast("string")
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(NULL_MARK))
