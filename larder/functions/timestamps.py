@@ -35,3 +35,9 @@ def minute_timestamp_ok(col: Column | str) -> Column:
     """False exactly when the text is not null and does not parse as ``yyyy-MM-dd HH:mm``."""
     c = F.col(col) if isinstance(col, str) else col
     return c.isNull() | parse_minute_timestamp(c).isNotNull()
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end``, both without time zone, as the clock on the wall counts them."""
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    return ((b - a).cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")

@@ -223,4 +223,5 @@ PAYMENT_STATUS_LABELS = {
 }
 ORDER_COMPLETED = 3
 ORDER_PREPARING = 1
+ORDER_DELIVERING = 2
 PAYMENT_PAID = 1
