@@ -9,10 +9,9 @@ every row group that cannot hold the words sought.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, functions as F
 
-from larder.functions.text import normalize_term, word_list, words
+from larder.functions.text import nfc, normalize_term, words
 
 
 def add_lexemes(df: DataFrame, col: str = "name", out: str = "name_lexeme") -> DataFrame:
@@ -55,28 +54,43 @@ def search_postings(df: DataFrame, postings: DataFrame, terms: list[str], key: s
     return df.join(hits, df[key] == hits["_hit"], "left_semi")
 
 
-def russian_stop_words() -> list[str]:
-    """Spark ML's built-in Russian stop-word list."""
-    return StopWordsRemover.loadDefaultStopWords("russian")
+def dictionary(word_forms: DataFrame) -> DataFrame:
+    """(word, stems): the stems of every form, each once; none for a stop word.
+
+    Forms are compared like the words of names, in lower case and composed
+    Unicode. A form entered with several stems has them all; a null stem adds none.
+    """
+    return word_forms.where(F.col("form").isNotNull()).groupBy(F.lower(nfc("form")).alias("word")).agg(
+        F.collect_set("stem").alias("stems"))
+
+
+def normalize_lexemes(df: DataFrame, key: str, col: str, word_forms: DataFrame) -> DataFrame:
+    """(key, lexemes): the words of ``col`` as a sorted list of different stems.
+
+    ``word_forms`` is a dictionary of (form, stem) rows: a word stands for all
+    stems of its form, a stop word for nothing and a word that the dictionary
+    lacks for itself. A row whose words are all stop words has an empty list, and
+    a null text gives null. Words are looked up once however many rows have them.
+    """
+    named = df.select(key, F.col(col).isNull().alias("_null"), words(col).alias("_words"))
+    found = named.select(key, "_null", F.explode_outer("_words").alias("word")).join(dictionary(word_forms), "word", "left")
+    stems = F.when(F.col("word").isNotNull(), F.coalesce("stems", F.array("word")))
+    grouped = found.groupBy(key).agg(F.max("_null").alias("_null"), F.array_sort(F.array_distinct(
+        F.flatten(F.collect_list(stems)))).alias("lexemes"))
+    return grouped.select(key, F.when(~F.col("_null"), F.col("lexemes")).alias("lexemes"))
 
 
-def normalize_lexemes(spark: SparkSession, df: DataFrame, key: str, col: str,
-                      stopwords: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Reduce the words of ``col`` to normalized forms.
+def dishes_in_reviews(feedback: DataFrame, basket: DataFrame, meal: DataFrame, word_forms: DataFrame) -> DataFrame:
+    """(orderid, mealid, stems, orderrating, text): the ordered meals that a review speaks of.
 
-    Each word is marked as a stop word or not (``stopwords.word``, a left join
-    on a marker) and mapped to its stem through ``lexicon(word, stem)`` (a word
-    missing from the lexicon is its own stem). One aggregate per key gathers
-    the stems of the words that are not stop words as a sorted distinct list,
-    so a row left with no words keeps an empty list and every key stays in
-    the result without a second pass; a null text gives null.
+    A review speaks of a meal of its order if its text and the meal's name have a
+    stem in common; ``stems`` lists those. ``feedback`` must hold each order once.
     """
-    exploded = df.select(F.col(key).alias(key), F.explode_outer(word_list(col)).alias("word"),
-                         F.col(col).isNull().alias("_null"))
-    stop = stopwords.select("word").distinct().withColumn("_stop", F.lit(True))
-    lex = lexicon.select("word", "stem")
-    marked = exploded.join(stop, "word", "left").join(lex, "word", "left")
-    kept = F.when(F.col("word").isNotNull() & F.col("_stop").isNull(), F.coalesce("stem", "word"))
-    grouped = marked.groupBy(key).agg(F.array_sort(F.collect_set(kept)).alias("lexemes"),
-                                      F.max("_null").alias("_null"))
-    return grouped.select(key, F.when(F.col("_null"), F.lit(None)).otherwise(F.col("lexemes")).alias("lexemes"))
+    reviews = feedback.where(F.col("text").isNotNull())
+    said = normalize_lexemes(reviews, "orderid", "text", word_forms).withColumnRenamed("lexemes", "_said")
+    named = normalize_lexemes(meal.where(F.col("name").isNotNull()), "id", "name", word_forms).select(
+        F.col("id").alias("mealid"), F.col("lexemes").alias("_named"))
+    ordered = basket.select("orderid", "mealid").distinct()
+    both = ordered.join(said, "orderid").join(named, "mealid").select(
+        "orderid", "mealid", F.array_sort(F.array_intersect("_said", "_named")).alias("stems")).where(F.size("stems") > 0)
+    return both.join(reviews.select("orderid", "orderrating", "text"), "orderid")

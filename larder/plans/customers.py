@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.operators import customers as op
 from larder.operators.changes import write_table
+from larder.operators.nutrition import customer_nutrition as nutrition_per_week
+from larder.operators.relations import one_per_key
 from larder.session import fresh_path
 from larder.sources.tables import read_table, table_path
 
@@ -29,3 +31,10 @@ def merge_duplicate_customers(spark: SparkSession, base_dir: str, out_dir: str |
     counts = op.orders_per_customer(order)
     return kept.join(counts, kept["id"] == counts["customerid"], "left").select(
         "id", "number", "keptid", F.coalesce("orders", F.lit(0)).alias("orders"))
+
+
+def customer_nutrition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calories, fats, carbohydrates and protein that each customer ordered per week."""
+    orders = one_per_key(read_table(spark, base_dir, "food_order").select("id", "customerid", "createdat"), "id")
+    return nutrition_per_week(read_table(spark, base_dir, "order_queue"), orders, read_table(spark, base_dir, "basket"),
+                              read_table(spark, base_dir, "meal"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from larder.functions.text import word_list
 from larder.operators import search as op
+from larder.operators.relations import one_per_key
 from larder.session import fresh_path
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, table_path
 
 REGION_TERMS = ("обл", "край")
 
@@ -59,37 +59,16 @@ def search_meal_terms(spark: SparkSession, base_dir: str,
     return op.search_any(meal, "name_lexeme", list(terms)).select("id", "name")
 
 
-# Inflectional endings removed to form a stem, longest first; a stem keeps at
-# least three letters.
-RUSSIAN_ENDINGS = (
-    "ями", "ами", "ого", "его", "ому", "ему", "ыми", "ими", "ая", "яя", "ое", "ее",
-    "ые", "ие", "ый", "ий", "ой", "ей", "ам", "ям", "ах", "ях", "ом", "ем", "ов", "ев",
-    "а", "я", "о", "е", "ы", "и", "у", "ю", "ь",
-)
-
-
-def stem_lexicon(word_table: DataFrame, word_col: str = "word") -> DataFrame:
-    """(word, stem) for the distinct words of ``word_table``: the word minus its inflectional ending."""
-    endings = "|".join(sorted(set(RUSSIAN_ENDINGS), key=lambda e: -len(e)))
-    pattern = rf"^(\p{{L}}{{3,}}?)({endings})\z"
-    words = word_table.select(F.col(word_col).alias("word")).where(F.col("word").isNotNull()).distinct()
-    stem = F.when(F.col("word").rlike(pattern), F.regexp_extract("word", pattern, 1)).otherwise(F.col("word"))
-    return words.select("word", stem.alias("stem"))
-
-
 def normalize_lexemes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Normalized name words of cities and meals: stop words dropped, word forms mapped to stems.
-
-    The lexicon is derived from the names themselves by removing inflectional
-    endings; the stop words are Spark's built-in Russian list.
-    """
-    city = read_table(spark, base_dir, "city").select("id", "name")
-    meal = read_table(spark, base_dir, "meal").select("id", "name")
-    stop = spark.createDataFrame([(w,) for w in op.russian_stop_words()], "word string")
-    names = city.select(F.lit("city").alias("table"), "id", "name").unionByName(
-        meal.select(F.lit("meal").alias("table"), "id", "name"))
-    keyed = names.select(F.concat_ws(":", "table", F.col("id").cast("string")).alias("key"), "name")
-    lexicon = stem_lexicon(keyed.select(F.explode(word_list("name")).alias("word")))
-    out = op.normalize_lexemes(spark, keyed, "key", "name", stop, lexicon)
-    return out.select(F.split("key", ":").getItem(0).alias("table"),
-                      F.split("key", ":").getItem(1).cast("bigint").alias("id"), "lexemes")
+    """(table, id, lexemes): the name words of cities and meals as stems from the dictionary ``word_form``."""
+    names = read_table(spark, base_dir, "city").select(F.struct(F.lit("city").alias("table"), "id").alias("key"), "name") \
+        .unionByName(read_table(spark, base_dir, "meal").select(F.struct(F.lit("meal").alias("table"), "id").alias("key"), "name"))
+    return op.normalize_lexemes(names, "key", "name", spark.read.parquet(table_path(base_dir, "word_form"))) \
+        .select("key.table", "key.id", "lexemes")
+
+
+def dishes_in_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which of the ordered dishes each review speaks of, in whatever form their words are written."""
+    return op.dishes_in_reviews(one_per_key(read_table(spark, base_dir, "feedback"), "orderid"),
+                                read_table(spark, base_dir, "basket"), read_table(spark, base_dir, "meal"),
+                                spark.read.parquet(table_path(base_dir, "word_form")))

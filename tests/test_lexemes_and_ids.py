@@ -2,58 +2,21 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import regex
 from pyspark.sql import functions as F
 
 from larder.operators.changes import assign_ids
 from larder.operators.search import normalize_lexemes
-from larder.plans import search
 
 
-def test_normalize_drops_stop_words_maps_forms_and_keeps_empty_rows(spark):
+def test_words_become_their_stems(spark):
     names = spark.createDataFrame(
-        [(1, "Салат из свежих овощей"), (2, "и в на"), (3, None), (4, "Овощи, овощи!"), (5, "Суп")],
+        [(1, "Салат из свежих овощей"), (2, "и в на"), (3, None), (4, "Овощи, овощи!"), (5, "Суп\u0438\u0306"), (6, "")],
         "id bigint, name string")
-    stop = spark.createDataFrame([("и",), ("в",), ("на",), ("из",)], "word string")
-    lexicon = spark.createDataFrame([("овощей", "овощ"), ("овощи", "овощ"), ("свежих", "свеж")],
-                                    "word string, stem string")
-    got = {r["id"]: r["lexemes"] for r in normalize_lexemes(spark, names, "id", "name", stop, lexicon).collect()}
-    assert got == {1: ["овощ", "салат", "свеж"], 2: [], 3: None, 4: ["овощ"], 5: ["суп"]}
-
-
-def test_stem_lexicon_keeps_three_letters(spark):
-    words = spark.createDataFrame([("красный",), ("край",), ("города",), ("ой",), ("суп",)], "word string")
-    got = {r["word"]: r["stem"] for r in search.stem_lexicon(words).collect()}
-    assert got == {"красный": "красн", "край": "край", "города": "город", "ой": "ой", "суп": "суп"}
-
-
-def _brute_force(names, stop, lexicon):
-    out = {}
-    for key, text in names:
-        if text is None:
-            out[key] = None
-            continue
-        found = regex.findall(r"[\p{L}\p{N}]+", unicodedata.normalize("NFC", text).lower())
-        out[key] = sorted({lexicon.get(w, w) for w in found if w not in stop})
-    return out
-
-
-def test_normalize_lexemes_job_matches_brute_force(spark, small_dir, odd_dir):
-    stop = set(search.op.russian_stop_words())
-    for base in (small_dir, odd_dir):
-        names = []
-        for table in ("city", "meal"):
-            rows = spark.read.parquet(f"{base}/{table}.parquet").select("id", "name").distinct().collect()
-            names += [((table, r["id"]), r["name"]) for r in rows]
-        words = spark.createDataFrame(
-            [(w,) for _, text in names if text is not None
-             for w in regex.findall(r"[\p{L}\p{N}]+", unicodedata.normalize("NFC", text).lower())],
-            "word string")
-        lexicon = {r["word"]: r["stem"] for r in search.stem_lexicon(words).collect()}
-        got = {(r["table"], r["id"]): r["lexemes"] for r in search.normalize_lexemes(spark, base).collect()}
-        assert got == _brute_force(names, stop, lexicon)
+    forms = spark.createDataFrame(
+        [("и", None), ("в", None), ("на", None), ("из", None), ("Овощей", "овощ"), ("овощи", "овощ"), ("овощи", "овощи"),
+         ("свежих", "свеж"), ("свежих", "свеж"), ("супй", "суп"), (None, "x")], "form string, stem string")
+    got = {r["id"]: r["lexemes"] for r in normalize_lexemes(names, "id", "name", forms).collect()}
+    assert got == {1: ["овощ", "салат", "свеж"], 2: [], 3: None, 4: ["овощ", "овощи"], 5: ["суп"], 6: []}
 
 
 def test_assign_ids_does_not_depend_on_partitioning(spark):
