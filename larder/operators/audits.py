@@ -26,6 +26,8 @@ from larder.functions.timestamps import parse_minute_timestamp
 from larder.schema import PERCENT, TableSpec
 
 NULL_TEXT = "\\N"
+# The column that names a rule which a row breaks.
+RULE = "broken_rule"
 
 # Decimal text as entered: optional sign, digits, '.' as the decimal point.
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -305,36 +307,55 @@ def integrity_counts(tables: dict[str, DataFrame], specs: list[TableSpec]) -> Da
             .select("table", "rule", F.coalesce(F.col("_violations"), F.lit(0)).cast("bigint").alias("violations")))
 
 
-def good_rows(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
-              extra_fails: list[Column] = ()) -> DataFrame:
-    """The rows of ``df`` that break none of ``spec``'s rules.
+def _key_rules(spec: TableSpec) -> dict[str, list[str]]:
+    return ({"primary_key": list(spec.primary_key)} | {f"unique:{c}": [c] for c in spec.unique}
+            | {f"foreign_key:{fk.column}": [fk.column] for fk in spec.foreign_keys})
 
-    Rows in a repeated primary key or unique value group are all bad, identical
-    copies included. A null reference passes; a non-null one must find a parent.
+
+def _key_text(columns: list[str]) -> Column:
+    """One text for a key, null if a part of it is null."""
+    return F.concat(*[part for c in columns for part in (F.lit("|"), F.col(c).cast("string"))])
+
+
+def bad_keys(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+    """(rule, key): repeated primary keys and unique values, and references without a row in ``parents``.
+
+    A key costs one row per task that has it, however many rows share it.
     """
-    fails = F.lit(False)
-    for r in row_rules(spec, df):
-        fails = fails | r.fails
-    for e in extra_fails:
-        fails = fails | e
-    good = df.where(~fails)
-    pk = list(spec.primary_key)
-    dup = key_counts(df, pk).where(F.col("rows") > 1).select(*[F.col(k).alias(f"_d_{k}") for k in pk])
-    cond = None
-    for k in pk:
-        c = good[k] == dup[f"_d_{k}"]
-        cond = c if cond is None else cond & c
-    good = good.join(dup, cond, "left_anti")
-    for c in spec.unique:
-        rep = repeated_values(df, c).select(F.col(c).alias("_u"))
-        good = good.join(rep, good[c] == rep["_u"], "left_anti")
-    for fk in spec.foreign_keys:
-        keys = parents[fk.parent].select(F.col(fk.parent_column).alias("_fk")).distinct() \
-                                 .withColumn("_found", F.lit(True))
-        good = (good.join(keys, good[fk.column] == keys["_fk"], "left")
-                .where(F.col(fk.column).isNull() | F.col("_found").isNotNull())
-                .drop("_fk", "_found"))
-    return good
+    entries = F.array(*[F.struct(F.lit(rule).alias("rule"), _key_text(columns).alias("key"))
+                        for rule, columns in _key_rules(spec).items()])
+    keys = df.select(F.inline(entries)).where(F.col("key").isNotNull()).groupBy("rule", "key").agg(F.count("*").alias("rows"))
+    is_reference = F.col("rule").startswith("foreign_key:")
+    bad = keys.where(~is_reference & (F.col("rows") > 1)).select("rule", "key")
+    if spec.foreign_keys:
+        known = union_all([parents[fk.parent].select(F.lit(f"foreign_key:{fk.column}").alias("rule"),
+                                                            _key_text([fk.parent_column]).alias("key"))
+                                  for fk in spec.foreign_keys])
+        bad = bad.unionByName(keys.where(is_reference).join(known, ["rule", "key"], "left_anti").select("rule", "key"))
+    return bad
+
+
+def conversion_rules(df: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """For promotions, which arrive as text: a rule that the row converts to the declared types."""
+    return {"conversion": promocode_conversion_fails(df)} if spec.name == "promocode" else {}
+
+
+def with_broken_rule(df: DataFrame, spec: TableSpec, bad: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
+    """``df`` with the name of a rule that each row breaks in the new column ``RULE``, null for good rows.
+
+    A rule on one row is an expression; ``more`` adds some, true for rows that
+    break them. A rule on keys needs other rows, so the few bad keys are listed
+    first, in one pass over the table: ``bad`` is a written result of
+    :func:`bad_keys`. Rows only look themselves up in it, and since Spark knows the size of a
+    written table, it broadcasts the list when it is small.
+    """
+    broken = {rule.name: rule.fails for rule in row_rules(spec, df)} | (more or {})
+    out, rules = df.withColumn(RULE, F.coalesce(*[F.when(fails, F.lit(name)) for name, fails in broken.items()])), [F.col(RULE)]
+    for i, (rule, columns) in enumerate(_key_rules(spec).items()):
+        found = bad.where(F.col("rule") == rule).select(F.col("key").alias(f"_key{i}"), F.col("rule").alias(f"_rule{i}"))
+        out = out.join(found, _key_text(columns) == F.col(f"_key{i}"), "left")
+        rules.append(F.col(f"_rule{i}"))
+    return out.select(*df.columns, F.coalesce(*rules).alias(RULE))
 
 
 def restrict_delete(deleted: DataFrame, key: str, children: dict[str, tuple[DataFrame, str]]) -> DataFrame:

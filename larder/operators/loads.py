@@ -8,10 +8,13 @@ They give no isolation between concurrent writers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.functions.text import trailing_space_trimmed_length
 from larder.operators import audits
+from larder.operators.changes import write_table
 from larder.schema import PROMOCODE_TYPED_SCHEMA, TABLES, TableSpec
 from larder.session import checkpoint_root
 
@@ -87,18 +90,6 @@ def validated_append(batch: DataFrame, target_path: str, spec: TableSpec,
     return counts
 
 
-def table_load_stats(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """(table, rows_read, bad_rows) for one table as read; a row breaking several rules counts once."""
-    extra = [audits.promocode_conversion_fails(df)] if spec.name == "promocode" else []
-    good = audits.good_rows(df, spec, parents, extra)
-    marked = df.select(F.lit(1).alias("_read"), F.lit(0).alias("_good")).unionByName(
-        good.select(F.lit(0).alias("_read"), F.lit(1).alias("_good")))
-    return marked.agg(F.sum("_read").cast("bigint").alias("rows_read"),
-                      F.sum("_good").cast("bigint").alias("good_rows")).select(
-        F.lit(spec.name).alias("table"), "rows_read",
-        (F.col("rows_read") - F.col("good_rows")).alias("bad_rows"))
-
-
 def declared_form(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The table with its declared types (promotions converted from their raw text)."""
     if spec.name == "promocode":
@@ -108,18 +99,24 @@ def declared_form(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def initial_load(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Load the twelve tables, parents first, each accepted whole or not at all.
+    """Load the twelve tables, each accepted whole or not at all.
 
-    Every rule of every table is evaluated against the parents as read; the
-    per-table counts (one row per table) are materialized once. Each accepted
-    table is then written with its declared types under ``out_dir/<table>``; a
-    rejected table is not written. Returns (table, rows_read, bad_rows, accepted).
+    Every rule of every table is judged against the parents as read. The judged
+    rows are written, so the rows accepted are the rows checked, even if the
+    source changes meanwhile. An accepted table is written with its declared types to
+    ``out_dir/<table>``; ``out_dir`` must be a new folder. A row that breaks several
+    rules counts once. Returns (table, rows_read, bad_rows, accepted).
     """
-    checkpoint_root(spark)
-    stats = audits.union_all([table_load_stats(tables[t.name], t, tables) for t in TABLES])
-    stats = stats.withColumn("accepted", F.col("bad_rows") == 0).checkpoint(eager=True)
-    accepted = {r["table"] for r in stats.where("accepted").select("table").collect()}
-    for t in TABLES:
-        if t.name in accepted:
-            declared_form(tables[t.name], t).write.mode("errorifexists").parquet(f"{out_dir}/{t.name}")
-    return stats
+    def load(spec: TableSpec) -> tuple[str, int, int]:
+        df = tables[spec.name]
+        bad = write_table(audits.bad_keys(df, spec, tables), f"{out_dir}/bad-keys/{spec.name}")
+        judged = write_table(audits.with_broken_rule(df, spec, bad, audits.conversion_rules(df, spec)), f"{out_dir}/judged/{spec.name}")
+        rows, bad_rows = judged.agg(F.count("*"), F.count(audits.RULE)).first()
+        if bad_rows == 0:
+            write_table(declared_form(judged.drop(audits.RULE), spec), f"{out_dir}/{spec.name}")
+        return spec.name, rows, bad_rows
+
+    with ThreadPoolExecutor(len(TABLES)) as pool:  # the tables don't wait for each other
+        counts = list(pool.map(load, TABLES))
+    return spark.createDataFrame(counts, "table string, rows_read bigint, bad_rows bigint").withColumn(
+        "accepted", F.col("bad_rows") == 0)

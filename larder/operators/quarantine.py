@@ -1,12 +1,4 @@
-"""Row-level loads: good rows go into the tables, and every other row is set aside with a rule that it breaks.
-
-A rule on one row (a required value, a length, a domain) is an expression. A
-rule on keys needs other rows, so the few bad key values are listed first, in one
-pass over the table: keys and unique values held by several rows, and references
-that no loaded parent has. Rows then only look themselves up in that list, which
-is read from a written table, so that Spark knows its size and broadcasts it when
-it is small.
-"""
+"""Row-level loads: good rows go into the tables, and every other row is set aside with a rule that it breaks."""
 
 from __future__ import annotations
 
@@ -16,68 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from larder.functions.jsontext import json_decimal_member
 from larder.operators import audits
+from larder.operators.audits import RULE
 from larder.operators.changes import write_table
 from larder.operators.loads import declared_form
 from larder.schema import TABLES, TableSpec
 
-RULE = "broken_rule"
 # Tables in which equal rows are separate entries, not copies of one.
 TABLES_WITHOUT_COPIES = ("basket",)
 # Columns that hold JSON documents.
 JSON_COLUMNS = {"payment": "recipe", "promocode": "rules"}
 
 
-def _first_row_rule(df: DataFrame, spec: TableSpec) -> Column:
-    """The first rule on single rows that a row breaks, or null."""
-    broken = [F.when(rule.fails, F.lit(rule.name)) for rule in audits.row_rules(spec, df)]
-    if spec.name == "promocode":
-        broken.append(F.when(audits.promocode_conversion_fails(df), F.lit("conversion")))
+def _more_rules(df: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """Rules on values that the table's own specification doesn't have."""
+    rules = audits.conversion_rules(df, spec)
     if spec.name in JSON_COLUMNS:
         column = JSON_COLUMNS[spec.name]
-        broken.append(F.when(F.col(column).isNotNull() & ~json_decimal_member(column, "amount")["valid"],
-                             F.lit(f"json:{column}")))
-    return F.coalesce(*broken)
-
-
-def _key_rules(spec: TableSpec) -> dict[str, list[str]]:
-    return ({"primary_key": list(spec.primary_key)} | {f"unique:{c}": [c] for c in spec.unique}
-            | {f"foreign_key:{fk.column}": [fk.column] for fk in spec.foreign_keys})
-
-
-def _key_text(columns: list[str]) -> Column:
-    """One text for a key, null if a part of it is null."""
-    return F.concat(*[part for c in columns for part in (F.lit("|"), F.col(c).cast("string"))])
-
-
-def bad_keys(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """(rule, key): repeated primary keys and unique values, and references without a row in ``parents``.
-
-    A key costs one row per task that has it, however many rows share it.
-    """
-    entries = F.array(*[F.struct(F.lit(rule).alias("rule"), _key_text(columns).alias("key"))
-                        for rule, columns in _key_rules(spec).items()])
-    keys = df.select(F.inline(entries)).where(F.col("key").isNotNull()).groupBy("rule", "key").agg(F.count("*").alias("rows"))
-    is_reference = F.col("rule").startswith("foreign_key:")
-    bad = keys.where(~is_reference & (F.col("rows") > 1)).select("rule", "key")
-    if spec.foreign_keys:
-        known = audits.union_all([parents[fk.parent].select(F.lit(f"foreign_key:{fk.column}").alias("rule"),
-                                                            _key_text([fk.parent_column]).alias("key"))
-                                  for fk in spec.foreign_keys])
-        bad = bad.unionByName(keys.where(is_reference).join(known, ["rule", "key"], "left_anti").select("rule", "key"))
-    return bad
-
-
-def with_broken_rule(df: DataFrame, spec: TableSpec, bad: DataFrame) -> DataFrame:
-    """``df`` with the name of a rule that each row breaks in a new column, null for good rows.
-
-    ``bad`` is a written result of :func:`bad_keys`.
-    """
-    out, rules = df.withColumn(RULE, _first_row_rule(df, spec)), [F.col(RULE)]
-    for i, (rule, columns) in enumerate(_key_rules(spec).items()):
-        found = bad.where(F.col("rule") == rule).select(F.col("key").alias(f"_key{i}"), F.col("rule").alias(f"_rule{i}"))
-        out = out.join(found, _key_text(columns) == F.col(f"_key{i}"), "left")
-        rules.append(F.col(f"_rule{i}"))
-    return out.select(*df.columns, F.coalesce(*rules).alias(RULE))
+        rules[f"json:{column}"] = F.col(column).isNotNull() & ~json_decimal_member(column, "amount")["valid"]
+    return rules
 
 
 def quarantine_load(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -94,8 +42,8 @@ def quarantine_load(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
     def load(spec: TableSpec) -> list[DataFrame]:
         raw = tables[spec.name]
         rows = raw if spec.name in TABLES_WITHOUT_COPIES else raw.distinct()
-        bad = write_table(bad_keys(rows, spec, loaded), f"{out_dir}/bad-keys/{spec.name}.parquet")
-        judged = write_table(with_broken_rule(rows, spec, bad), f"{out_dir}/judged/{spec.name}.parquet")
+        bad = write_table(audits.bad_keys(rows, spec, loaded), f"{out_dir}/bad-keys/{spec.name}.parquet")
+        judged = write_table(audits.with_broken_rule(rows, spec, bad, _more_rules(rows, spec)), f"{out_dir}/judged/{spec.name}.parquet")
         broken = F.col(RULE).isNotNull()
         write_table(judged.where(broken), f"{out_dir}/quarantined/{spec.name}.parquet")
         loaded[spec.name] = write_table(declared_form(judged.where(~broken).drop(RULE), spec),

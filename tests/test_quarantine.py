@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from larder.operators import audits
-from larder.operators.quarantine import RULE, quarantine_load
+from larder.operators.audits import RULE
+from larder.operators.quarantine import quarantine_load
 from larder.plans import loads
 from larder.schema import SPECS, TABLES
 from larder.sources.tables import read_table, table_path
