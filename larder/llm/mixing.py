@@ -64,6 +64,11 @@ def tempered_weights(sizes: dict[str | None, int], power: float = 0.7, period: i
     return {s: max(1, round(period * max(n, 1) ** power / total)) for s, n in sizes.items()}
 
 
+def source_key(source: Column) -> Column:
+    """``source`` as a text that is never null, so that plain equality can join it."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
 def mix_sources(docs: DataFrame, size: Column, weights: dict[str | None, int] | None = None,
                 source: str = "source", key: str = "doc_id", block_size: int = BLOCK_CHARS) -> DataFrame:
     """Add (mix_block, mix_slot, mix_offset, on_target) to every row of ``docs``.
@@ -79,12 +84,12 @@ def mix_sources(docs: DataFrame, size: Column, weights: dict[str | None, int] |
     """
     names = [free_name(docs, n) for n in ("mix_block", "mix_slot", "mix_offset", "on_target")]
     rows = docs.select(
-        F.struct(*docs.columns).alias("row"), F.col(source).alias("source"),
+        F.struct(*docs.columns).alias("row"), F.col(source).alias("source"), source_key(F.col(source)).alias("source_key"),
         F.coalesce(size, F.lit(0)).cast("bigint").alias("size"),
         F.xxhash64(F.col(key).cast("string"), F.lit("mix")).alias("random")
     ).withColumn("part", F.pmod("random", F.lit(BUCKETS)).cast("int"))
 
-    parts = written(rows.groupBy("source", "part").agg(F.sum("size").alias("size")), "mix-parts")
+    parts = written(rows.groupBy("source", "source_key", "part").agg(F.sum("size").alias("size")), "mix-parts")
     sizes = {r["source"]: r["size"] for r in parts.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     target = tempered_weights(sizes) if weights is None else weights
     sources = sorted(sizes, key=lambda x: (x is not None, x))
@@ -96,16 +101,15 @@ def mix_sources(docs: DataFrame, size: Column, weights: dict[str | None, int] |
     blocks = [max(1, -(-sizes[s] // block_size)) for s in sources]
     ends = [n // w * sum(given) + at[n % w] for n, w, at in zip(blocks, given, slots)]
     schedule = docs.sparkSession.createDataFrame(
-        list(zip(sources, given, slots)), "source string, weight int, slots array<int>")
+        list(zip(sources, given, slots)), "source string, weight int, slots array<int>").withColumn("source_key", source_key(F.col("source")))
 
-    so_far = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("source", "part", F.coalesce(F.sum("size").over(so_far), F.lit(0)).alias("start"))
-    starts = starts.alias("a").join(F.broadcast(schedule).alias("b"), F.expr("a.source <=> b.source")).select(
-        F.col("a.source").alias("of_source"), F.col("part").alias("of_part"), "start", "weight", "slots")
-    inside = (Window.partitionBy("source", "part").orderBy("random", F.col("row")[key])
+    so_far = Window.partitionBy("source_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("source_key", "part", F.coalesce(F.sum("size").over(so_far), F.lit(0)).alias("start")).join(
+        F.broadcast(schedule.drop("source")), "source_key")
+    # The join has the window's keys, so the texts are moved once for both.
+    inside = (Window.partitionBy("source_key", "part").orderBy("random", F.col("row")[key], "size")
               .rowsBetween(Window.unboundedPreceding, -1))
-    placed = rows.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
-        starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("part") == F.col("of_part")))
+    placed = rows.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(starts, ["source_key", "part"])
     offset = F.col("start") + F.col("before")
     block = F.floor(offset / F.lit(block_size))
     slot = (F.floor(F.col("block") / F.col("weight")) * sum(given)
