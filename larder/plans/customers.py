@@ -6,9 +6,12 @@ Jobs that write tables take ``out_dir``, the folder to write them to as
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.operators import customers as op
+from larder.operators.audits import union_all
 from larder.operators.changes import write_table
 from larder.operators.nutrition import customer_nutrition as nutrition_per_week
 from larder.operators.relations import one_per_key
@@ -38,3 +41,23 @@ def customer_nutrition(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = one_per_key(read_table(spark, base_dir, "food_order").select("id", "customerid", "createdat"), "id")
     return nutrition_per_week(read_table(spark, base_dir, "order_queue"), orders, read_table(spark, base_dir, "basket"),
                               read_table(spark, base_dir, "meal"))
+
+
+def linked_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of customers who share a phone number or a default address, directly or through others."""
+    return op.linked_customers(read_table(spark, base_dir, "buyer"))
+
+
+def erase_inactive_customers(spark: SparkSession, base_dir: str, since: dt.date = dt.date(2023, 1, 1),
+                             out_dir: str | None = None) -> DataFrame:
+    """Erase the personal data of customers without an order since ``since``, wherever it is stored.
+
+    Writes the tables ``buyer``, ``food_order``, ``address`` and ``feedback`` and
+    returns how many rows each has and how many of them are erased.
+    """
+    out_dir = out_dir or fresh_path(spark, "erased-customers")
+    tables = op.erase_customers(*[read_table(spark, base_dir, t) for t in ("buyer", "food_order", "address", "feedback")], since)
+    for name, df in tables.items():
+        df.drop("_erased").write.parquet(table_path(out_dir, name))
+    return union_all([df.agg(F.count("*").alias("rows"), F.count_if("_erased").alias("erased")).select(
+        F.lit(name).alias("table"), "rows", "erased") for name, df in tables.items()])
