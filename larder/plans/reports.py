@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.operators import reports as op
 from larder.operators import search
+from larder.operators import promotion_rules
 from larder.operators.changes import write_table
 from larder.operators.relations import one_per_key
 from larder.session import fresh_path
@@ -164,3 +165,10 @@ def order_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each month's orders got, and at which step the cancelled ones were lost."""
     return op.order_funnel(_orders(spark, base_dir, "id", "createdat"),
                            spark.read.parquet(table_path(base_dir, "order_status_log")))
+
+
+def promocode_rule_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Promotions that were applied to orders against their own rules, with the rule."""
+    return promotion_rules.promocode_rule_breaches(
+        read_table(spark, base_dir, "applied_promocode"), _orders(spark, base_dir), read_table(spark, base_dir, "promocode"),
+        read_table(spark, base_dir, "address"), read_table(spark, base_dir, "basket"))
