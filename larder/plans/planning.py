@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from larder.operators import dispatch, forecasts, recommendations
+from larder.operators import dispatch, forecasts, recommendations, returning
 from larder.operators.changes import update_from, write_table
 from larder.operators.relations import one_per_key
 from larder.session import fresh_path
@@ -46,3 +46,13 @@ def dispatch_waiting_orders(spark: SparkSession, base_dir: str, out_dir: str | N
     update_from(queue, assigned, "orderid", "orderid", {"courierid": assigned["courierid"]}).write.parquet(
         table_path(out_dir, "order_queue"))
     return assigned
+
+
+def predict_returning_customers(spark: SparkSession, base_dir: str, before: dt.date = dt.date(2023, 11, 1),
+                                start: dt.date = dt.date(2023, 12, 1), end: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """How likely each customer is to order in ``[start, end)``, and whether they did.
+
+    The prediction learns from the month that begins at ``before`` and uses no later orders.
+    """
+    orders = one_per_key(read_table(spark, base_dir, "food_order").select("id", "customerid", "createdat"), "id")
+    return returning.returned(returning.predict_returning(orders, before, start), orders, start, end)

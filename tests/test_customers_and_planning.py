@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import forecasts, recommendations
+from larder.operators import forecasts, recommendations, returning
 from larder.operators.changes import update_from
 from larder.plans import customers, planning
 from larder.sources.tables import read_table
@@ -81,3 +81,25 @@ def test_forecast_from_hardly_any_history(spark, days, total):
     history = spark.createDataFrame([(dt.date(2023, 11, 30), 12, 3)] * days, "day date, hour int, orders bigint")
     rows = forecasts.forecast_orders(history, dt.date(2023, 12, 1), dt.date(2023, 12, 3)).collect()
     assert len(rows) == 48 and sum(r.forecast for r in rows) == pytest.approx(total)
+
+
+def test_returning_customers_are_predicted_better_than_by_their_share(spark, data_root, tmp_path):
+    base, cut = f"{data_root}/sf0.01", str(tmp_path)
+    rows = planning.predict_returning_customers(spark, base).collect()
+    orders = read_table(spark, base, "food_order").dropDuplicates(["id"])
+    november = returning.returned(orders.where("createdat < '2023-11-01'").select("customerid").distinct(), orders,
+                                  dt.date(2023, 11, 1), dt.date(2023, 12, 1))
+    share = november.agg(F.avg(F.col("returned").cast("int"))).first()[0]
+    assert len({r.customerid for r in rows}) == len(rows) == orders.where("createdat < '2023-12-01'").select("customerid").distinct().count()
+    assert sum((r.probability - r.returned) ** 2 for r in rows) < 0.9 * sum((share - r.returned) ** 2 for r in rows)
+    orders.where("createdat < '2023-12-01'").write.parquet(f"{cut}/food_order.parquet")
+    alone = {r.customerid: r for r in planning.predict_returning_customers(spark, cut).collect()}
+    assert not any(r.returned for r in alone.values())
+    assert all(alone[r.customerid].probability == pytest.approx(r.probability, abs=1e-6) for r in rows)
+
+
+@pytest.mark.parametrize("days", [[], [dt.datetime(2023, 11, 5)], [dt.datetime(2023, 10, 5)], [dt.datetime(2023, 10, 5), dt.datetime(2023, 11, 5)]])
+def test_prediction_from_hardly_any_orders(spark, days):
+    order = spark.createDataFrame([(1, day) for day in days], "customerid bigint, createdat timestamp_ntz")
+    rows = returning.predict_returning(order, dt.date(2023, 11, 1), dt.date(2023, 12, 1)).collect()
+    assert len(rows) == bool(days) and all(0 <= r.probability <= 1 for r in rows)
