@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder.operators import reports as op
 from larder.operators import search
-from larder.operators import promotion_rules
+from larder.operators import promotion_rules, rating_effects
 from larder.operators.changes import write_table
 from larder.operators.relations import one_per_key
 from larder.session import fresh_path
@@ -172,3 +172,9 @@ def promocode_rule_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
     return promotion_rules.promocode_rule_breaches(
         read_table(spark, base_dir, "applied_promocode"), _orders(spark, base_dir), read_table(spark, base_dir, "promocode"),
         read_table(spark, base_dir, "address"), read_table(spark, base_dir, "basket"))
+
+
+def meal_rating_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each dish raises or lowers the rating of the orders that hold it, apart from the other dishes."""
+    return rating_effects.meal_rating_effects(_feedback(spark, base_dir), read_table(spark, base_dir, "basket"),
+                                              read_table(spark, base_dir, "meal"))
