@@ -11,6 +11,10 @@ Two findings per document, both over the whole text:
   after the first common word (position filter). The few remaining pairs are
   compared exactly.
 
+A block can hold several statements, and all count. Only where two share their
+place does the better one win: the words of one license often include nearly all
+of another's, as with the lesser and the general public license.
+
 Blocks are runs of ``2 * n`` words that start every ``n`` words, where ``n`` is
 the length of the longest statement, so each statement lies inside one block.
 A null or empty text has no words and no findings. Repeated rows get equal
@@ -90,21 +94,49 @@ def scan_documents(docs: DataFrame, statements: tuple[tuple[str, str], ...], phr
 
 
 def text_blocks(docs: DataFrame, statements: tuple[tuple[str, str], ...], rare: list[str]) -> DataFrame:
-    """(doc_id, at, block) for the texts that hold a word of ``rare``: a block's distinct statement words."""
+    """(doc_id, at, run) for the texts that hold a word of ``rare``: every block's words, in text order."""
     step = max(len(text.split(" ")) for text, _ in statements)
-    known = F.array(*[F.lit(x) for x in known_words(statements)])
+    marks = F.array(*[F.lit(x) for x in rare])
     starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(step))
     held = docs.where(F.col("text").rlike("(?i)" + "|".join(rare))).select("doc_id", plain_words("text").alias("words"))
-    return held.select("doc_id", F.posexplode(F.transform(
-        starts, lambda s: F.array_intersect(F.slice("words", s, F.lit(2 * step)), known))).alias("at", "block"))
+    runs = held.select("doc_id", F.posexplode(F.transform(
+        starts, lambda s: F.slice("words", s, F.lit(2 * step)))).alias("at", "run"))
+    return runs.where(F.arrays_overlap("run", marks))
 
 
-def similar_blocks(docs: DataFrame, frequencies: dict[str, int], statements: tuple[tuple[str, str], ...],
-                   threshold: float) -> DataFrame:
-    """(doc_id, label, containment) for every block that holds enough of a statement.
+def best_places(run: str, words: Column, length: Column) -> Column:
+    """(share, starts): the largest share of ``words`` in ``length`` consecutive words of ``run``, and where it stands."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(run) - length + 1, F.lit(1)))
+    held = F.transform(starts, lambda s: F.struct(
+        F.size(F.array_intersect(F.slice(run, s, length), words)).alias("n"), s.alias("at")))
+    most = F.array_max(held)["n"]
+    return F.struct((most / F.size(words)).alias("share"),
+                    F.transform(F.filter(held, lambda x: x["n"] == most), lambda x: x["at"]).alias("starts"))
+
+
+def without_overlaps(found: str) -> Column:
+    """The statements of the array column ``found`` that have a place which no better statement shares.
 
-    A block gets the label of the statement it holds most of.
+    Better is the one with the larger share of its words there, then the longer one.
+    Where two statements follow each other, the words that they have in common let a
+    place move on by a few words; of such a row of places only the first can win.
     """
+    def meets(x: Column, start: Column, y: Column) -> Column:
+        starts = y["place"]["starts"]
+        return F.exists(starts, lambda other: ~F.array_contains(starts, other - 1) & (
+            start < other + y["length"]) & (other < start + x["length"]))
+
+    def better(y: Column, x: Column) -> Column:
+        return (y["place"]["share"] > x["place"]["share"]) | (
+            (y["place"]["share"] == x["place"]["share"]) & (y["length"] > x["length"]))
+
+    return F.filter(found, lambda x: F.exists(x["place"]["starts"], lambda start: ~F.exists(
+        found, lambda y: better(y, x) & meets(x, start, y))))
+
+
+def similar_blocks(docs: DataFrame, frequencies: dict[str, int], statements: tuple[tuple[str, str], ...],
+                   threshold: float) -> DataFrame:
+    """(doc_id, label, containment) for every statement that a block holds enough of."""
     sets = statement_sets(statements, threshold)
 
     def ordered(words: list[str]) -> list[str]:
@@ -118,18 +150,23 @@ def similar_blocks(docs: DataFrame, frequencies: dict[str, int], statements: tup
     rare_words = sorted({p[0] for p in prefixes})
     rare = F.array(*[F.lit(x) for x in rare_words])
     blocks = text_blocks(docs, statements, rare_words)
-    found = (blocks.select("doc_id", "at", F.array_intersect(order, F.col("block")).alias("block"))
-             .select("doc_id", "at", "block", F.explode(F.array_intersect("block", rare)).alias("word"))
+    found = (blocks.select("doc_id", "at", "run", F.array_intersect(order, F.col("run")).alias("block"))
+             .select("doc_id", "at", "run", "block", F.explode(F.array_intersect("block", rare)).alias("word"))
              .join(F.broadcast(postings), "word"))
     left = F.least(F.size("block") - F.array_position("block", F.col("word")), F.col("n_statement") - F.col("place") - 1)
     found = found.where((F.size("block") >= F.col("need")) & (F.col("place") + 1 + left >= F.col("need")))
     texts = F.array(*[F.array(*[F.lit(x) for x in words]) for _, words, _ in sets])
     labels = F.array(*[F.lit(label) for label, _, _ in sets])
-    shared = F.size(F.array_intersect(F.col("block"), F.get(texts, F.col("statement"))))
-    best = F.max(F.struct((shared / F.col("n_statement")).alias("containment"),
-                          F.get(labels, F.col("statement")).alias("label")))
-    return found.where(shared >= F.col("need")).groupBy("doc_id", "at").agg(best.alias("best")).select(
-        "doc_id", "best.label", "best.containment")
+    lengths = F.array(*[F.lit(len(text.split(" "))) for text, _ in statements])
+    words = F.get(texts, F.col("statement"))
+    shared = F.size(F.array_intersect(F.col("block"), words))
+    length = F.get(lengths, F.col("statement"))
+    # A block has at most one entry per statement, so the sets stay small.
+    held = found.where(shared >= F.col("need")).groupBy("doc_id", "at").agg(F.collect_set(F.struct(
+        F.get(labels, F.col("statement")).alias("label"), (shared / F.col("n_statement")).alias("containment"),
+        length.alias("length"), best_places("run", words, length).alias("place"))).alias("found"))
+    return held.select("doc_id", F.explode(without_overlaps("found")).alias("f")).select(
+        "doc_id", "f.label", "f.containment")
 
 
 def find_licenses(docs: DataFrame, statements: tuple[tuple[str, str], ...] = STATEMENTS,
