@@ -1,14 +1,17 @@
 """Delete runs of lines that an earlier document, or an earlier part of the same one, already has.
 
 Two or more consecutive lines that occur earlier are deleted, and so is a single
-line of ``LONG_LINE`` words or more: a passage written as one paragraph. Shorter
-lines stay when they are shared alone, since they meet by chance. Lines without
+long line: one of ``LONG_LINE`` words or more, or of ``LONG_CHARS`` characters or
+more, since some scripts put no spaces between words. Two authors hardly write
+the same eight words by chance, so such a line is a copy however rare or frequent
+it is. Shorter lines, such as "Introduction" or a closing bracket, stay when they
+are shared alone. The limits don't depend on the size of the corpus. Lines without
 a word are skipped when runs are compared, and kept.
 
 The method is winnowing. A window is a long line, or ``min_lines`` lines of which
 one at least is short. In every window the line with the smallest hash is a
-fingerprint, so two texts that share a window share its fingerprint. Fingerprints that occur once are dropped. From each of the others
-the match is extended both ways: every window that it stands for is compared
+fingerprint, so two texts that share a window share its fingerprint. Fingerprints
+that occur once are dropped. From each of the others the match is extended both ways: every window that it stands for is compared
 with the first place that has the same lines, and windows found earlier are
 deleted. Overlapping windows add up to the whole repeated run. No pairs are
 built, so the work grows with the number of lines, however often one is repeated.
@@ -25,17 +28,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from larder.llm.common import free_name, read_corpus, written
 
 MIN_LINES = 2
-LONG_LINE = 20
+LONG_LINE = 8
+LONG_CHARS = 40
 HAS_LONG_LINE = rf"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{LONG_LINE - 1}}}[^\x20\x09-\x0D]"
 
 
+def is_long(line: Column) -> Column:
+    """Whether ``line`` is too long to be repeated by chance."""
+    return (F.length(F.trim(line)) >= LONG_CHARS) | line.rlike(HAS_LONG_LINE)
+
+
 def line_hashes(text: str) -> Column:
     """(at, hash, long) for every line of ``text`` that has a word, in order; ``at`` counts all lines from 0."""
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
     placed = F.transform(lines, lambda x, i: F.struct(i.alias("at"), x.alias("line")))
     return F.transform(F.filter(placed, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]")),
                        lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("hash"),
-                                          x["line"].rlike(HAS_LONG_LINE).alias("long")))
+                                          is_long(x["line"]).alias("long")))
 
 
 def line_windows(lines: str, min_lines: int) -> Column:
