@@ -7,6 +7,11 @@ slot takes the released block that is due first. Every block then meets its
 due time, so at any slot a source has had its share of the slots to within one
 block.
 
+Documents stay whole. A block holds those that start in it, and the last of them
+may reach beyond its end. Counted in text instead of slots, a source is therefore
+within one block plus these overhangs of its share, at most the longest document
+of each source. Choose a ``block_size`` above the usual length of a document.
+
 Weights are whole numbers, so the schedule repeats after as many slots as their
 sum. One period is worked out from the weights alone; every block of the corpus
 finds its slot from it by arithmetic, however large the corpus is.

@@ -81,6 +81,38 @@ def test_license_phrases_and_similar_blocks(spark, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+def test_all_licenses_of_a_block_are_found(spark):
+    said = {label: text for text, label in licenses.STATEMENTS}
+    lesser = said["lgpl"] + " version 3"
+    texts = [said["mpl-2"] + " " + said["gpl-3"], said["gpl-3"] + " " + lesser, lesser, said["mpl-2"] + " by apache",
+             said["apache-2"] + " " + said["mpl-2"], " ".join(said.values())]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r["doc_id"]: r["labels"] for r in licenses.find_licenses(df).collect()} == {
+        0: "gpl-3,mpl-2", 1: "gpl-3,lgpl", 2: "lgpl", 3: "mpl-2", 4: "apache-2,mpl-2", 5: ",".join(sorted(said))}
+
+
+def test_similar_blocks_match_a_plain_search(spark):
+    rng = random.Random(8)
+    vocabulary = invented(40, 60).split()
+    statements = tuple((" ".join(vocabulary[k:k + 10]), f"s{k}") for k in range(0, 60, 10))
+    texts = []
+    for i in range(60):
+        words = []
+        for k, (text, _) in enumerate(rng.sample(statements, 3)):
+            part = [w for w in text.split() if rng.random() < 0.85]
+            rng.shuffle(part)
+            words += invented(500 + 3 * i + k, rng.randint(3, 15)).split() + part
+        texts.append(" ".join(words))
+    expected = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        runs = [set(words[s:s + 20]) for s in range(0, len(words), 10)]
+        expected[i] = ",".join(label for said, label in statements if any(len(r & set(said.split())) >= 8 for r in runs))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = licenses.find_licenses(df, statements, {"no such phrase": "none"}, 0.8)
+    assert {r["doc_id"]: r["labels"] for r in found.collect()} == expected and len(set(expected.values())) > 5
+
+
 @pytest.mark.parametrize("weights", [[5, 3, 2], [1, 1, 1, 7], [1], [13, 7, 80]])
 def test_fair_schedule_stays_within_one_block(weights):
     done, total = Counter(), sum(weights)
@@ -146,7 +178,7 @@ def test_repeated_runs_of_lines_go(spark, nothing):
 
 
 def test_a_long_line_repeated_alone_goes(spark):
-    short = invented(30, line_dedup.LONG_LINE - 1)
+    short = " ".join("abcdefghijkl"[:line_dedup.LONG_LINE - 1])
     rows = [(1, f"first\n{PASSAGE}\nsecond"), (2, f"third\n  {PASSAGE}"), (3, f"{PASSAGE}\nfourth\n{PASSAGE}"), (4, PASSAGE),
             (5, short), (6, f"{short}\nfifth"), (7, f"{short} word"), (8, f"sixth\n{short} word\nfifth"),
             (9, f"{PASSAGE}\nfourth")]
@@ -155,6 +187,13 @@ def test_a_long_line_repeated_alone_goes(spark):
         1: rows[0][1], 2: rows[1][1], 3: "fourth", 5: short, 6: rows[5][1], 7: rows[6][1], 8: "sixth\nfifth"}
 
 
+def test_a_long_line_without_spaces_goes(spark):
+    unspaced = "\u6f22" * line_dedup.LONG_CHARS
+    rows = [(1, unspaced), (2, f"first\n{unspaced}"), (3, unspaced[1:]), (4, f"second\n{unspaced[1:]}")]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: unspaced, 2: "first", 3: rows[2][1], 4: rows[3][1]}
+
+
 def test_class_model_beats_single_words_on_held_out_text(spark, nothing):
     rng = random.Random(3)
     pairs = [(f"n{i}", f"v{i}") for i in range(40)]
