@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from larder.llm import (class_model, decontamination, licenses, line_dedup, mixing, passages, quality,
@@ -210,6 +211,26 @@ def test_class_model_beats_single_words_on_held_out_text(spark, nothing):
     assert class_model.score_texts(nothing, F.lit(False)).count() == 0
 
 
+def test_rarer_words_join_the_class_of_words_used_alike(spark):
+    rng = random.Random(4)
+    nouns, verbs = [f"n{i}" for i in range(900)], [f"v{i}" for i in range(900)]
+    texts = [" ".join(w for _ in range(50) for w in (rng.choice(nouns), rng.choice(verbs))) for _ in range(600)]
+    words = spark.createDataFrame([(t.split(),) for t in texts], "words array<string>")
+    frequent = nouns[:500] + verbs[:500]
+    of = np.full(class_model.UNITS, 0)
+    of[500:1000], of[class_model.OTHER], of[class_model.END] = 1, class_model.CLASSES - 2, class_model.CLASSES - 1
+    table = np.zeros((class_model.CLASSES, class_model.CLASSES))
+    place = {w: of[i] for i, w in enumerate(frequent)}
+    for text in texts:
+        chain = [of[class_model.END], *[place.get(w, of[class_model.OTHER]) for w in text.split()], of[class_model.END]]
+        for a, b in zip(chain, chain[1:]):
+            table[a, b] += 1
+    found = class_model.rarer_words(words, frequent, of, table).collect()
+    counts = Counter(w for t in texts for w in t.split())
+    assert {r["word"]: r["n"] for r in found} == {w: n for w, n in counts.items() if w not in place}
+    assert all(r["class"] == (r["word"][0] == "v") for r in found)
+
+
 def test_classes_of_near_duplicates(docs, nothing):
     rows = similar_documents.document_links(docs).collect()
     assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in rows} == {
