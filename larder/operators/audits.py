@@ -6,10 +6,10 @@ so each rule becomes a job that returns its violations:
 * row rules (required columns, text lengths, non-negativity checks, value
   domains, convertible promotion text) are column expressions evaluated in one
   scan of the table, the failing rule names exploded per row;
-* key rules (primary keys, unique columns, foreign keys) group by the key
-  first, so a repeated key is counted map-side and the shuffle carries one row
-  per key and input partition, never one per raw row; foreign keys meet the
-  parent's distinct ids only after the child is reduced to its distinct values.
+* key rules (primary keys, unique columns, foreign keys) compare whole columns.
+  Keys that hardly repeat are dealt out to tasks of bounded size before they are
+  counted or looked up, since counting them where they are read would hold nearly all of
+  them in memory. References to a small table repeat, so they are counted first.
 
 A row key is the table's primary key as text, parts of a composite key joined
 by ``|`` and a null part written ``\\N``.
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from larder.functions.text import trailing_space_trimmed_length
 from larder.functions.timestamps import parse_minute_timestamp
+from larder.operators.relations import tasks_for
 from larder.schema import PERCENT, TableSpec
 
 NULL_TEXT = "\\N"
@@ -189,10 +190,17 @@ def audit_unique(df: DataFrame, spec: TableSpec) -> DataFrame | None:
 
 
 def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id") -> DataFrame:
-    """Non-null values of ``child.column`` that match no ``parent.parent_column``, with row counts."""
-    values = key_counts(child.where(F.col(column).isNotNull()).select(column), [column])
-    keys = parent.select(F.col(parent_column).alias("_pk")).distinct()
-    return values.join(keys, values[column] == keys["_pk"], "left_anti")
+    """Non-null values of ``child.column`` that match no ``parent.parent_column``, with row counts.
+
+    References to a large table are looked up first, and only those without a row are counted.
+    """
+    values = child.where(F.col(column).isNotNull()).select(column)
+    keys, parent_rows = parent.select(F.col(parent_column).alias("_pk")), parent.count()
+    same = F.col(column) == F.col("_pk")
+    if tasks_for(parent_rows) == 1:
+        return key_counts(values, [column]).join(keys, same, "left_anti")
+    tasks = tasks_for(max(parent_rows, child.count()))
+    return key_counts(values.repartition(tasks, column).join(keys.repartition(tasks, "_pk"), same, "left_anti"), [column])
 
 
 def audit_foreign_keys(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame | None:
