@@ -161,13 +161,18 @@ def key_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count("*").alias("rows"))
 
 
+def rare_key_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """As :func:`key_counts`, for keys that hardly repeat: a task counts only its share of them."""
+    return key_counts(df.select(*cols).repartition(tasks_for(df.count()), *cols), cols)
+
+
 def duplicate_or_null_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Primary key values held by more than one row or having a null part, with their row counts."""
     pk = list(spec.primary_key)
     any_null = F.lit(False)
     for k in pk:
         any_null = any_null | F.col(k).isNull()
-    return key_counts(df, pk).where((F.col("rows") > 1) | any_null)
+    return rare_key_counts(df, pk).where((F.col("rows") > 1) | any_null)
 
 
 def audit_primary_key(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -178,7 +183,7 @@ def audit_primary_key(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """Non-null values of ``column`` held by more than one row, with their row counts."""
-    return key_counts(df.where(F.col(column).isNotNull()), [column]).where(F.col("rows") > 1)
+    return rare_key_counts(df.where(F.col(column).isNotNull()), [column]).where(F.col("rows") > 1)
 
 
 def audit_unique(df: DataFrame, spec: TableSpec) -> DataFrame | None:

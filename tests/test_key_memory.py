@@ -27,3 +27,10 @@ def test_references_to_a_large_table_are_looked_up_before_they_are_counted(spark
     found = audits.orphan_values(child, "ref", parent)
     assert sorted(map(tuple, found.collect())) == [(7, 2), (8, 1)]
     assert dealt_out_before_counting(found, capsys)
+
+
+def test_primary_keys_are_dealt_out_before_they_are_counted(spark, small_tasks, capsys):
+    rows = spark.createDataFrame([(1, 5), (1, 5), (1, 6), (2, None), (None, None), (3, 1)], "orderid bigint, mealid bigint")
+    found = audits.audit_primary_key(rows, SPECS["basket"])
+    assert sorted(map(tuple, found.collect())) == [("basket", "1|5", 2), ("basket", "2|\\N", 1), ("basket", "\\N|\\N", 1)]
+    assert dealt_out_before_counting(found, capsys)
