@@ -333,19 +333,18 @@ def _key_text(columns: list[str]) -> Column:
 def bad_keys(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
     """(rule, key): repeated primary keys and unique values, and references without a row in ``parents``.
 
-    A key costs one row per task that has it, however many rows share it.
+    Keys with a null part are left out. ``df`` is read once per rule, only the key's columns.
     """
-    entries = F.array(*[F.struct(F.lit(rule).alias("rule"), _key_text(columns).alias("key"))
-                        for rule, columns in _key_rules(spec).items()])
-    keys = df.select(F.inline(entries)).where(F.col("key").isNotNull()).groupBy("rule", "key").agg(F.count("*").alias("rows"))
-    is_reference = F.col("rule").startswith("foreign_key:")
-    bad = keys.where(~is_reference & (F.col("rows") > 1)).select("rule", "key")
-    if spec.foreign_keys:
-        known = union_all([parents[fk.parent].select(F.lit(f"foreign_key:{fk.column}").alias("rule"),
-                                                            _key_text([fk.parent_column]).alias("key"))
-                                  for fk in spec.foreign_keys])
-        bad = bad.unionByName(keys.where(is_reference).join(known, ["rule", "key"], "left_anti").select("rule", "key"))
-    return bad
+    references = {f"foreign_key:{fk.column}": fk for fk in spec.foreign_keys}
+    found = []
+    for rule, columns in _key_rules(spec).items():
+        if rule in references:
+            fk = references[rule]
+            bad = orphan_values(df, fk.column, parents[fk.parent], fk.parent_column)
+        else:
+            bad = rare_key_counts(df.where(_key_text(columns).isNotNull()), columns).where(F.col("rows") > 1)
+        found.append(bad.select(F.lit(rule).alias("rule"), _key_text(columns).alias("key")))
+    return union_all(found)
 
 
 def conversion_rules(df: DataFrame, spec: TableSpec) -> dict[str, Column]:

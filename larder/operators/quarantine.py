@@ -41,7 +41,7 @@ def quarantine_load(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
 
     def load(spec: TableSpec) -> list[DataFrame]:
         raw = tables[spec.name]
-        rows = raw if spec.name in TABLES_WITHOUT_COPIES else raw.distinct()
+        rows = raw if spec.name in TABLES_WITHOUT_COPIES else write_table(raw.distinct(), f"{out_dir}/distinct/{spec.name}.parquet")
         bad = write_table(audits.bad_keys(rows, spec, loaded), f"{out_dir}/bad-keys/{spec.name}.parquet")
         judged = write_table(audits.with_broken_rule(rows, spec, bad, _more_rules(rows, spec)), f"{out_dir}/judged/{spec.name}.parquet")
         broken = F.col(RULE).isNotNull()

@@ -34,3 +34,13 @@ def test_primary_keys_are_dealt_out_before_they_are_counted(spark, small_tasks,
     found = audits.audit_primary_key(rows, SPECS["basket"])
     assert sorted(map(tuple, found.collect())) == [("basket", "1|5", 2), ("basket", "2|\\N", 1), ("basket", "\\N|\\N", 1)]
     assert dealt_out_before_counting(found, capsys)
+
+
+def test_loads_deal_keys_out_before_they_are_counted(spark, small_tasks, capsys):
+    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 9), (4, None), (4, None)], "orderid bigint, promocodeid bigint")
+    parents = {"food_order": spark.createDataFrame([(1,), (3,), (4,)], "id bigint"),
+               "promocode": spark.createDataFrame([(5,), (6,), (7,)], "id bigint")}
+    found = audits.bad_keys(rows, SPECS["applied_promocode"], parents)
+    assert sorted(map(tuple, found.collect())) == [
+        ("foreign_key:orderid", "|2"), ("foreign_key:promocodeid", "|9"), ("primary_key", "|1|5")]
+    assert dealt_out_before_counting(found, capsys)
