@@ -7,13 +7,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 # Customers are scored in groups of about this many, and dishes in blocks whose table of
-# common orders has at most this many cells (32 MB).
-CUSTOMERS_PER_GROUP = 4096
+# common orders has at most this many cells (32 MB). Every group gets a copy of the tables,
+# so a group has many customers.
+CUSTOMERS_PER_GROUP = 65_536
 CELLS_PER_BLOCK = 4_000_000
 
 _SCORES = "customerid bigint, mealid bigint, score bigint"
 
 
+def cells(menu: int, customers: int) -> tuple[int, int]:
+    """(blocks, groups): into how many parts to split the menu and the customers."""
+    return max(1, -(-menu * menu // CELLS_PER_BLOCK)), max(1, -(-customers // CUSTOMERS_PER_GROUP))
+
+
 def ordered_together(contents: DataFrame) -> DataFrame:
     """(meal, other, orders): in how many orders each two different meals stand together, both ways round.
 
@@ -73,9 +79,7 @@ def recommend_new_meals(order: DataFrame, basket: DataFrame, meal: DataFrame, to
     together = ordered_together(bought.select("orderid", "mealid"))
     own = bought.where(F.col("customerid").isNotNull()).groupBy("customerid").agg(F.collect_set("mealid").alias("own"))
 
-    menu, customers = meal.count(), order.agg(F.approx_count_distinct("customerid")).first()[0]
-    blocks = max(1, -(-menu * menu // CELLS_PER_BLOCK))
-    groups = max(1, -(-customers // CUSTOMERS_PER_GROUP))
+    blocks, groups = cells(meal.count(), order.agg(F.approx_count_distinct("customerid")).first()[0])
     owners = own.select("customerid", "own", F.pmod(F.xxhash64("customerid"), F.lit(groups)).alias("group"),
                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     tables = together.select("meal", "other", "orders", F.pmod(F.xxhash64("other"), F.lit(blocks)).cast("int").alias("block"),

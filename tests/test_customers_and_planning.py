@@ -33,6 +33,12 @@ def test_phones_written_differently_are_one_number(spark):
                    (4, "8912345678", 4), (5, None, 5), (6, None, 6)]
 
 
+def test_copies_of_the_common_orders_stay_near_the_size_of_the_orders():
+    menu, customers = 1200, 1_440_000
+    blocks, groups = recommendations.cells(menu, customers)
+    assert blocks == 1 and groups * menu * menu < 30 * customers
+
+
 def test_update_refuses_repeated_source_keys(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id bigint, v string")
     source = spark.createDataFrame([(1, "x"), (3, "y"), (3, "z"), (None, "n"), (None, "m")], "k bigint, w string")
