@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from larder.functions.numbers import float_text, with_float_text
+from larder.operators.relations import tasks_for
 
 # log2 of the HyperLogLog sketch size for approximate distinct counts: 2^14
 # buckets give a relative standard error of about 0.8%, well inside 5%.
@@ -120,6 +121,17 @@ def _entries(df: DataFrame, t: int) -> DataFrame:
             .where(F.col("_keep")).drop("_keep"))
 
 
+def _dealt_out(df: DataFrame) -> DataFrame:
+    """``df`` in parts of bounded size, since a task may hold every value of its rows to count the distinct ones.
+
+    A table that fits one part stays as it is read.
+    """
+    # The keys of a task's share are spread over about four columns that hardly repeat.
+    tasks = tasks_for(df.count() * len(df.columns) // 4)
+    plain = [f.name for f in df.schema.fields if _family(f.dataType)]
+    return df.repartition(tasks, *plain) if tasks > 1 else df
+
+
 def _decimal_text(number: Column, scale: Column, scales: set[int]) -> Column:
     """An unscaled decimal as text with its scale, for the scales that occur."""
     out = None
@@ -167,8 +179,8 @@ def profile_tables(tables: dict[str, DataFrame], approximate: bool = False) -> D
     Each table is scanned once into one long frame of (table, column, value)
     entries, every value as an order-keeping key, plus one entry per row.
     Exact distinct counts group the entries by value first, with map-side
-    combining, on a shuffle keyed by the value as well, so no column lands in
-    one task; a second, small aggregate per column then counts the groups and
+    combining of a bounded number of rows, on a shuffle keyed by the value as well,
+    so no column lands in one task; a second, small aggregate per column then counts the groups and
     takes rows, non-null values, minimum and maximum. The approximate form
     skips the first step and merges one HyperLogLog sketch per column, so only
     sketches cross the network. Columns of types without an order-keeping key
@@ -177,7 +189,7 @@ def profile_tables(tables: dict[str, DataFrame], approximate: bool = False) -> D
     spark = next(iter(tables.values())).sparkSession
     meta, entries, others = [], [], []
     for t, (name, df) in enumerate(tables.items()):
-        entries.append(_entries(df, t))
+        entries.append(_entries(df if approximate else _dealt_out(df), t))
         odd = []
         for k, f in enumerate(df.schema.fields):
             family = _family(f.dataType)

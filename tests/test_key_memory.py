@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from larder.operators import audits, relations
+from larder.operators import audits, profile, relations
 from larder.schema import SPECS
 
 
@@ -44,3 +44,10 @@ def test_loads_deal_keys_out_before_they_are_counted(spark, small_tasks, capsys)
     assert sorted(map(tuple, found.collect())) == [
         ("foreign_key:orderid", "|2"), ("foreign_key:promocodeid", "|9"), ("primary_key", "|1|5")]
     assert dealt_out_before_counting(found, capsys)
+
+
+def test_profiles_deal_rows_out_before_values_are_counted(spark, small_tasks, capsys):
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (2, None), (3, "b"), (3, "b"), (None, "c")], "id bigint, name string")
+    found = profile.profile_tables({"t": rows})
+    assert sorted(map(tuple, found.collect())) == [("t", "id", 6, 1, 3, "1", "3"), ("t", "name", 6, 1, 3, "a", "c")]
+    assert dealt_out_before_counting(found, capsys)
