@@ -265,3 +265,15 @@ def test_later_copies_meet_though_the_earliest_has_only_a_part(spark):
     found = passages.find_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     whole = {r["doc_id"] for r in found if r["of_doc_id"] == r["doc_id"] - 1 and r["n_words"] >= 180}
     assert whole == {3 * i + 2 for i in range(n)}
+
+
+def test_a_variant_of_a_later_variant_is_found(spark):
+    rows, n = [], 40
+    for i in range(n):
+        words = invented(20000 + i, 60).split()
+        for k, changed in enumerate([(), (20,), (20, 45)]):
+            passage = " ".join(f"changed{i}" if j in changed else w for j, w in enumerate(words))
+            rows.append((3 * i + k, f"{invented(21000 + 3 * i + k, 200)} {passage} {invented(22000 + 3 * i + k, 200)}"))
+    found = {(r["doc_id"], r["of_doc_id"]) for r in passages.find_passages(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert {(3 * i + k, 3 * i + k - 1) for i in range(n) for k in (1, 2)} <= found
