@@ -277,3 +277,26 @@ def test_a_variant_of_a_later_variant_is_found(spark):
     found = {(r["doc_id"], r["of_doc_id"]) for r in passages.find_passages(
         spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert {(3 * i + k, 3 * i + k - 1) for i in range(n) for k in (1, 2)} <= found
+
+
+def test_many_variants_are_connected_without_listing_every_pair(spark):
+    rng, n = random.Random(8), 60
+    words = invented(30000, 400).split()
+    texts = [[f"changed{i}x{j}" if rng.random() < 0.03 else w for j, w in enumerate(words)] for i in range(n)]
+    found = passages.find_passages(spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")).collect()
+    part = {(i, j): (i, j) for i in range(n) for j in range(len(words))}
+
+    def top(x):
+        while part[x] != x:
+            x = part[x]
+        return x
+
+    for r in found:
+        for k in range(r["n_words"]):
+            part[top((r["doc_id"], r["first_word"] + k))] = top((r["of_doc_id"], r["of_first_word"] + k))
+    for a in range(n):
+        for b in range(a):
+            same = [x == y for x, y in zip(texts[a], texts[b])]
+            assert all(top((a, j + 25)) == top((b, j + 25)) for j in range(len(words) - 49) if all(same[j:j + 50]))
+    assert len({(r["doc_id"], r["of_doc_id"]) for r in found}) < 8 * n
