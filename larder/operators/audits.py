@@ -161,9 +161,12 @@ def key_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count("*").alias("rows"))
 
 
-def rare_key_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """As :func:`key_counts`, for keys that hardly repeat: a task counts only its share of them."""
-    return key_counts(df.select(*cols).repartition(tasks_for(df.count()), *cols), cols)
+def rare_key_counts(df: DataFrame, cols: list[str], rows: int | None = None) -> DataFrame:
+    """As :func:`key_counts`, for keys that hardly repeat: a task counts only its share of them.
+
+    ``rows`` is the size of ``df``, if known; else ``df`` is read once more to count them.
+    """
+    return key_counts(df.select(*cols).repartition(tasks_for(df.count() if rows is None else rows), *cols), cols)
 
 
 def duplicate_or_null_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -194,17 +197,20 @@ def audit_unique(df: DataFrame, spec: TableSpec) -> DataFrame | None:
     return _union(parts)
 
 
-def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id") -> DataFrame:
+def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id",
+                  child_rows: int | None = None, parent_rows: int | None = None) -> DataFrame:
     """Non-null values of ``child.column`` that match no ``parent.parent_column``, with row counts.
 
     References to a large table are looked up first, and only those without a row are counted.
+    The tables' sizes are counted where they are not given.
     """
     values = child.where(F.col(column).isNotNull()).select(column)
-    keys, parent_rows = parent.select(F.col(parent_column).alias("_pk")), parent.count()
+    keys = parent.select(F.col(parent_column).alias("_pk"))
+    parent_rows = parent.count() if parent_rows is None else parent_rows
     same = F.col(column) == F.col("_pk")
     if tasks_for(parent_rows) == 1:
         return key_counts(values, [column]).join(keys, same, "left_anti")
-    tasks = tasks_for(max(parent_rows, child.count()))
+    tasks = tasks_for(max(parent_rows, child.count() if child_rows is None else child_rows))
     return key_counts(values.repartition(tasks, column).join(keys.repartition(tasks, "_pk"), same, "left_anti"), [column])
 
 
@@ -330,19 +336,22 @@ def _key_text(columns: list[str]) -> Column:
     return F.concat(*[part for c in columns for part in (F.lit("|"), F.col(c).cast("string"))])
 
 
-def bad_keys(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+def bad_keys(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], sizes: dict[str, int] | None = None) -> DataFrame:
     """(rule, key): repeated primary keys and unique values, and references without a row in ``parents``.
 
     Keys with a null part are left out. ``df`` is read once per rule, only the key's columns.
+    ``sizes`` has the known row counts of ``df`` and its parents by table name; each rule counts
+    those that are missing for itself.
     """
+    sizes = sizes or {}
     references = {f"foreign_key:{fk.column}": fk for fk in spec.foreign_keys}
     found = []
     for rule, columns in _key_rules(spec).items():
         if rule in references:
             fk = references[rule]
-            bad = orphan_values(df, fk.column, parents[fk.parent], fk.parent_column)
+            bad = orphan_values(df, fk.column, parents[fk.parent], fk.parent_column, sizes.get(spec.name), sizes.get(fk.parent))
         else:
-            bad = rare_key_counts(df.where(_key_text(columns).isNotNull()), columns).where(F.col("rows") > 1)
+            bad = rare_key_counts(df.where(_key_text(columns).isNotNull()), columns, sizes.get(spec.name)).where(F.col("rows") > 1)
         found.append(bad.select(F.lit(rule).alias("rule"), _key_text(columns).alias("key")))
     return union_all(found)
 

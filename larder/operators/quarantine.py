@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from larder.functions.jsontext import json_decimal_member
 from larder.operators import audits
@@ -38,28 +38,30 @@ def quarantine_load(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
     rule that each breaks. Returns (table, rows_read, copies, quarantined, loaded).
     """
     loaded: dict[str, DataFrame] = {}
+    sizes: dict[str, int] = {}
 
-    def load(spec: TableSpec) -> list[DataFrame]:
+    def load(spec: TableSpec) -> tuple[str, int, int, int, int]:
         raw = tables[spec.name]
+        read = raw.count()
         rows = raw if spec.name in TABLES_WITHOUT_COPIES else write_table(raw.distinct(), f"{out_dir}/distinct/{spec.name}.parquet")
-        bad = write_table(audits.bad_keys(rows, spec, loaded), f"{out_dir}/bad-keys/{spec.name}.parquet")
-        judged = write_table(audits.with_broken_rule(rows, spec, bad, _more_rules(rows, spec)), f"{out_dir}/judged/{spec.name}.parquet")
+        bad = write_table(audits.bad_keys(rows, spec, loaded, sizes | {spec.name: read}), f"{out_dir}/bad-keys/{spec.name}.parquet")
+        # The rows are counted while they are written.
+        written = Observation()
+        judged = write_table(audits.with_broken_rule(rows, spec, bad, _more_rules(rows, spec)).observe(
+            written, F.count("*").alias("rows"), F.count(RULE).alias("bad")), f"{out_dir}/judged/{spec.name}.parquet")
         broken = F.col(RULE).isNotNull()
         write_table(judged.where(broken), f"{out_dir}/quarantined/{spec.name}.parquet")
-        loaded[spec.name] = write_table(declared_form(judged.where(~broken).drop(RULE), spec),
-                                        f"{out_dir}/loaded/{spec.name}.parquet")
-        name, one, none = F.lit(spec.name).alias("table"), F.lit(1), F.lit(0)
-        return [raw.select(name, one.alias("read"), none.alias("bad"), none.alias("good")),
-                judged.select(name, none.alias("read"), broken.cast("int").alias("bad"), (~broken).cast("int").alias("good"))]
+        good = write_table(declared_form(judged.where(~broken).drop(RULE), spec), f"{out_dir}/loaded/{spec.name}.parquet")
+        counts = written.get
+        sizes[spec.name], loaded[spec.name] = counts["rows"] - counts["bad"], good
+        return spec.name, read, read - counts["rows"], counts["bad"], sizes[spec.name]
 
     counts, waiting = [], list(TABLES)
     while waiting:
         # Tables whose parents are loaded don't depend on each other; their jobs share the cluster.
         ready = [spec for spec in waiting if all(fk.parent in loaded for fk in spec.foreign_keys)]
         with ThreadPoolExecutor(len(ready)) as pool:
-            for parts in pool.map(load, ready):
-                counts += parts
+            counts += pool.map(load, ready)
         waiting = [spec for spec in waiting if spec not in ready]
-    sums = audits.union_all(counts).groupBy("table").agg(*[F.sum(c).alias(c) for c in ("read", "bad", "good")])
-    return sums.select("table", F.col("read").alias("rows_read"), (F.col("read") - F.col("bad") - F.col("good")).alias("copies"),
-                       F.col("bad").alias("quarantined"), F.col("good").alias("loaded"))
+    return spark.createDataFrame([c for c in counts if c[1]],  # a table without rows isn't reported
+                                 "table string, rows_read bigint, copies bigint, quarantined bigint, loaded bigint")

@@ -62,6 +62,33 @@ def test_a_bad_city_keeps_out_all_that_depends_on_it(spark, tmp_path):
     assert rules == {(2, "foreign_key:customerid"), (3, "foreign_key:addressid")}
 
 
+def test_the_report_reads_no_table_again_and_leaves_out_empty_ones(spark, small_dir, tmp_path, capsys):
+    tables = {t.name: read_table(spark, small_dir, t.name) for t in TABLES}
+    for name in ("basket", "promocode"):
+        tables[name] = spark.createDataFrame([], SPECS[name].schema)
+    report = quarantine_load(spark, tables, str(tmp_path / "out"))
+    capsys.readouterr()
+    report.explain()
+    assert "FileScan" not in capsys.readouterr().out
+    found = {r.table: r for r in report.collect()}
+    assert set(found) == {t.name for t in TABLES} - {"basket", "promocode"}
+    assert found["applied_promocode"].loaded == 0  # no promotion is left to refer to
+    for name in ("basket", "promocode"):
+        assert spark.read.parquet(table_path(str(tmp_path / "out/loaded"), name)).count() == 0
+
+
+def test_known_table_sizes_are_not_counted_again(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 9)], "orderid bigint, promocodeid bigint")
+    parents = {"food_order": spark.createDataFrame([(1,)], "id bigint"), "promocode": spark.createDataFrame([(5,)], "id bigint")}
+    spark.sparkContext.setJobGroup("known-sizes", "")
+    try:
+        found = audits.bad_keys(rows, SPECS["applied_promocode"], parents, {"applied_promocode": 3, "food_order": 1, "promocode": 1})
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("known-sizes")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, audits.bad_keys(rows, SPECS["applied_promocode"], parents).collect()))
+
+
 def test_two_problems_of_one_key_are_two_rows(spark):
     lines = spark.sql("SELECT 1L AS orderid, 2L AS mealid, 1 AS quantity, explode(array(NULL, -5.00, -5.00)) AS positionprice")
     got = sorted(tuple(r)[2:] for r in audits.audit_domains(lines, SPECS["basket"]).collect())
