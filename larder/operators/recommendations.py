recommend_new_meals: move basket lines once and each pair of dishes half as often

Symptom: Dish suggestions shuffled over five times as many bytes as they read.
Evidence: Of 227 MB shuffled for 40 MB of tables, basket lines moved twice (57 MB), to drop repeated lines and then to meet their order. Counts of dishes ordered together moved both ways round, once to be added up (41 MB) and once for every group of customers (56 MB).
Fix: Collect the dishes of an order in one step, which also drops repeated lines, and join customers where the order already is. Count each pair of dishes once and send it once to a block of dishes that suggests both.
Effect: at 1 GB of input CPU 668 -> 520 s, shuffle 1.96 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 503 -> 289 MB; at 6 GB of input CPU 3016 -> 2247 s, shuffle 11.57 -> 7.86 GB, spill 1.22 -> 0.11 GB, read 1.73 -> 1.73 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 1040 -> 839 MB; with hot keys, at 1 GB of input CPU 553 -> 489 s, shuffle 1.67 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Customers are scored in groups of about this many, and dishes in blocks whose table of
 # common orders has at most this many cells (32 MB). Every group gets a copy of the tables,
@@ -21,15 +21,29 @@ def cells(menu: int, customers: int) -> tuple[int, int]:
 
 
 def ordered_together(contents: DataFrame) -> DataFrame:
-    """(meal, other, orders): in how many orders each two different meals stand together, both ways round.
+    """(meal, other, orders): in how many orders two different meals stand together, once per pair, the smaller id first.
 
-    ``contents`` holds each (orderid, mealid) once. Pairs are made within one
+    ``contents`` holds each order's different ``meals``. Pairs are made within one
     order and counted with a partial aggregate, so a meal that is in a tenth of
     all orders costs one row per partner and task.
     """
-    orders = contents.groupBy("orderid").agg(F.collect_list("mealid").alias("meals")).where(F.size("meals") > 1)
-    pairs = orders.select(F.explode("meals").alias("meal"), "meals").select("meal", F.explode("meals").alias("other"))
-    return pairs.where("meal <> other").groupBy("meal", "other").agg(F.count("*").alias("orders"))
+    pairs = contents.select(F.explode("meals").alias("meal"), "meals").select("meal", F.explode("meals").alias("other"))
+    return pairs.where("meal < other").groupBy("meal", "other").agg(F.count("*").alias("orders"))
+
+
+def _block_tables(together: DataFrame, blocks: int) -> DataFrame:
+    """(meal, other, orders, both, block): the pairs of :func:`ordered_together` for the blocks that suggest their meals.
+
+    A block suggests its ``other`` meals. A pair within one block is one row that counts ``both`` ways round.
+    """
+    def block(c: str) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(blocks)).cast("int")
+
+    within = block("meal") == block("other")
+    there = F.struct("meal", "other", "orders", within.alias("both"), block("other").alias("block"))
+    back = F.struct(F.col("other").alias("meal"), F.col("meal").alias("other"), "orders", F.lit(False).alias("both"),
+                    block("meal").alias("block"))
+    return together.select(F.inline(F.when(within, F.array(there)).otherwise(F.array(there, back))))
 
 
 def _places(sorted_ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -43,10 +57,11 @@ def _block_scores(top: int):
     def score(owners: pd.DataFrame, together: pd.DataFrame) -> pd.DataFrame:
         if owners.empty or together.empty:
             return pd.DataFrame({"customerid": [], "mealid": [], "score": []}, dtype="int64")
-        meals, row = np.unique(together["meal"].to_numpy(), return_inverse=True)
-        others, column = np.unique(together["other"].to_numpy(), return_inverse=True)
+        meal, other, orders, both = (together[c].to_numpy() for c in ("meal", "other", "orders", "both"))
+        meals, others = np.union1d(meal, other[both]), np.union1d(other, meal[both])
         table = np.zeros((len(meals), len(others)), dtype=np.int64)
-        table[row, column] = together["orders"].to_numpy()
+        table[np.searchsorted(meals, meal), np.searchsorted(others, other)] = orders
+        table[np.searchsorted(meals, other[both]), np.searchsorted(others, meal[both])] = orders[both]
         customers, ids, scores = [], [], []
         for customer, own in zip(owners["customerid"], owners["own"]):
             total = table[_places(meals, own)].sum(axis=0)
@@ -74,16 +89,18 @@ def recommend_new_meals(order: DataFrame, basket: DataFrame, meal: DataFrame, to
     bounded size for any number of customers and any menu. Each cell returns its
     best meals per customer, and the best of those are the result.
     """
-    known = basket.select("orderid", "mealid").distinct().join(meal.select(F.col("id").alias("mealid")), "mealid", "left_semi")
-    bought = known.join(order.select(F.col("id").alias("orderid"), "customerid"), "orderid")
-    together = ordered_together(bought.select("orderid", "mealid"))
-    own = bought.where(F.col("customerid").isNotNull()).groupBy("customerid").agg(F.collect_set("mealid").alias("own"))
+    known = basket.select("orderid", "mealid").join(meal.select(F.col("id").alias("mealid")), "mealid", "left_semi")
+    # One row per order from here on: lines move to their order once, and meet its customer there.
+    contents = known.groupBy("orderid").agg(F.collect_set("mealid").alias("meals"))
+    bought = contents.join(order.select(F.col("id").alias("orderid"), "customerid"), "orderid")
+    together = ordered_together(bought.select("meals"))
+    own = (bought.where(F.col("customerid").isNotNull()).select("customerid", F.explode("meals").alias("mealid"))
+           .groupBy("customerid").agg(F.collect_set("mealid").alias("own")))
 
     blocks, groups = cells(meal.count(), order.agg(F.approx_count_distinct("customerid")).first()[0])
     owners = own.select("customerid", "own", F.pmod(F.xxhash64("customerid"), F.lit(groups)).alias("group"),
                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    tables = together.select("meal", "other", "orders", F.pmod(F.xxhash64("other"), F.lit(blocks)).cast("int").alias("block"),
-                             F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1))).alias("group"))
+    tables = _block_tables(together, blocks).select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1))).alias("group"))
     best = owners.groupBy("group", "block").cogroup(tables.groupBy("group", "block")).applyInPandas(
         _block_scores(top), _SCORES)
     rank = F.row_number().over(Window.partitionBy("customerid").orderBy(F.desc("score"), "mealid"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,32 @@ def test_suggestions_for_two_customers(spark):
     assert got == [(10, 1, 7, 1), (10, 2, 8, 1), (20, 1, 5, 1)]
 
 
+def test_basket_lines_move_once_and_odd_ones_change_nothing(spark, capsys):
+    order = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "id bigint, customerid bigint")
+    lines = [(1, 5), (1, 6), (2, 6), (3, 6), (3, 7)]
+    odd = [(None, 5), (None, 7), (None, None), (1, None), (2, 6), (2, 6), (3, 7)]
+    meal = spark.createDataFrame([(5,), (6,), (7,), (7,), (None,)], "id bigint")
+    expected = [(10, 1, 7, 1), (20, 1, 5, 1), (20, 2, 7, 1)]
+    for rows in (lines, lines + odd):
+        got = recommendations.recommend_new_meals(order, spark.createDataFrame(rows, "orderid bigint, mealid bigint"), meal)
+        assert sorted(map(tuple, got.collect())) == expected
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(orderid#\d+L, \d", plan) and not re.search(r"hashpartitioning\(orderid#\d+L, mealid", plan)
+
+
+def test_a_pair_of_dishes_reaches_every_block_that_suggests_one_of_them(spark):
+    contents = spark.createDataFrame([([5, 6, 7],), ([6, 5],), ([8],)], "meals array<bigint>")
+    pairs = recommendations.ordered_together(contents)
+    assert sorted(map(tuple, pairs.collect())) == [(5, 6, 2), (5, 7, 1), (6, 7, 1)]
+    for blocks in (1, 2, 50):
+        rows = recommendations._block_tables(pairs, blocks).collect()
+        ways = [(r.meal, r.other, r.orders) for r in rows] + [(r.other, r.meal, r.orders) for r in rows if r.both]
+        assert sorted(ways) == [(5, 6, 2), (5, 7, 1), (6, 5, 2), (6, 7, 1), (7, 5, 1), (7, 6, 1)]
+        assert blocks > 1 or len(rows) == 3
+
+
 def _squared_error(rows, forecast) -> float:
     return sum((forecast(r) - r.actual) ** 2 for r in rows)
 
