integrity_summary: look up only references and keys that they refer to

Symptom: The integrity report shuffled three times as many bytes as its tables have, nearly all keys twice.
Evidence: Of 273 MB shuffled for 90 MB of tables, 146 MB moved counted keys on to the lookup of references, with the names of their rules' kinds, though half of them are keys that no table refers to. Payments, reviews and queued orders sent their order id twice, as primary key and as reference.
Fix: Leave out groups that need no lookup and break no rule before the rest moves on, with fewer columns. Count a primary key that is also a reference once for both rules, unless other tables refer to it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 770 -> 625 s, shuffle 2.79 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 772 -> 738 MB; at 6 GB of input CPU 3966 -> 2640 s, shuffle 16.33 -> 8.99 GB, spill 2.18 -> 2.43 GB, read 3.97 -> 3.97 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 829 -> 583 s, shuffle 2.57 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -243,45 +243,48 @@ def union_all(parts: list[DataFrame | None]) -> DataFrame:
 
 @dataclass(frozen=True)
 class _KeyedRule:
-    """One rule of the integrity report: its table, name, kind and the table it looks up."""
-    t: int
+    """One rule of the integrity report: the number of the keys that tell its violations, and the table that a reference looks up."""
     table: str
     rule: str
-    kind: str
-    pt: int
-    parent_key: bool = False
+    rid: int
+    parent: str | None = None
 
 
-def _rule_rows(df: DataFrame, spec: TableSpec, t: int, table_index: dict[str, int],
-               catalog: list[_KeyedRule]) -> DataFrame:
+def _rule_rows(df: DataFrame, spec: TableSpec, has_children: bool, catalog: list[_KeyedRule]) -> DataFrame:
     """(rid, k1, k2, ks, kn): the rows of one table that each rule has to look at.
 
     Row rules give one row per failing row. The primary key gives every row's
     key, unique columns every non-null value and foreign keys every non-null
     reference. ``rid`` numbers the rule in ``catalog``, which this call extends.
+    ``kn`` marks rows that break the rule however few they are: failing rows and
+    primary keys with a null part. A primary key that is itself a reference gives
+    its keys once for both rules, unless other tables look it up.
     """
     items = []
     no_key, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
 
-    def item(kind, rule, pt, k1, k2, ks, kn, keep, parent_key=False):
-        catalog.append(_KeyedRule(t, spec.name, rule, kind, pt, parent_key))
+    def item(rule, k1, k2, ks, kn, keep, parent=None):
+        catalog.append(_KeyedRule(spec.name, rule, len(catalog), parent))
         items.append(F.struct(F.lit(len(catalog) - 1).alias("rid"), k1.alias("k1"), k2.alias("k2"),
                               ks.alias("ks"), kn.alias("kn"), keep.alias("_keep")))
 
     for r in row_rules(spec, df):
-        item("row", r.name, t, no_key, no_key, no_text, F.lit(False), r.fails)
-    pk = [F.col(k).cast("bigint") for k in spec.primary_key]
-    pk_null = F.lit(False)
-    for k in spec.primary_key:
-        pk_null = pk_null | F.col(k).isNull()
-    item("key", "primary_key", t, pk[0], pk[1] if len(pk) > 1 else no_key, no_text, pk_null, F.lit(True),
-         parent_key=len(pk) == 1)
+        item(r.name, no_key, no_key, no_text, F.lit(True), r.fails)
+    shared = not has_children and any(spec.primary_key == (fk.column,) for fk in spec.foreign_keys)
+    if not shared:
+        pk = [F.col(k).cast("bigint") for k in spec.primary_key]
+        pk_null = F.lit(False)
+        for k in spec.primary_key:
+            pk_null = pk_null | F.col(k).isNull()
+        item("primary_key", pk[0], pk[1] if len(pk) > 1 else no_key, no_text, pk_null, F.lit(True))
     for c in spec.unique:
-        item("key", f"unique:{c}", t, no_key, no_key, F.col(c).cast("string"), F.lit(False),
-             F.col(c).isNotNull())
+        item(f"unique:{c}", no_key, no_key, F.col(c).cast("string"), F.lit(False), F.col(c).isNotNull())
     for fk in spec.foreign_keys:
-        item("reference", f"foreign_key:{fk.column}", table_index[fk.parent], F.col(fk.column).cast("bigint"),
-             no_key, no_text, F.lit(False), F.col(fk.column).isNotNull())
+        both = shared and spec.primary_key == (fk.column,)
+        item(f"foreign_key:{fk.column}", F.col(fk.column).cast("bigint"), no_key, no_text, F.col(fk.column).isNull(),
+             F.lit(True) if both else F.col(fk.column).isNotNull(), fk.parent)
+        if both:
+            catalog.append(_KeyedRule(spec.name, "primary_key", len(catalog) - 1))
     return df.select(F.inline(F.array(*items))).where(F.col("_keep")).drop("_keep")
 
 
@@ -293,37 +296,39 @@ def integrity_counts(tables: dict[str, DataFrame], specs: list[TableSpec]) -> Da
     a large share of the rows collapses before the shuffle. Row rules sum
     their counts; primary and unique keys sum the rows of groups holding more
     than one row or a null key part; references are the groups that find no
-    primary key group of their parent. The rule list (one row per declared
-    rule, a size fixed by the schema) is broadcast to name the counts.
+    primary key group of their parent. Only references, the keys that they look up and
+    groups that break a rule move on to that lookup. The rule list (one row per declared
+    rule, a size fixed by the schema) is broadcast to tell what each group looks up.
     Parent keys must be the parent's single-column primary key.
     """
-    index = {spec.name: t for t, spec in enumerate(specs)}
     for spec in specs:
         for fk in spec.foreign_keys:
             parent = next(p for p in specs if p.name == fk.parent)
             if tuple(parent.primary_key) != (fk.parent_column,):
                 raise ValueError(f"{spec.name}.{fk.column} does not reference {fk.parent}'s primary key")
+    parents = {fk.parent for spec in specs for fk in spec.foreign_keys}
     catalog: list[_KeyedRule] = []
-    rows = _union([_rule_rows(tables[spec.name], spec, index[spec.name], index, catalog) for spec in specs])
+    rows = _union([_rule_rows(tables[spec.name], spec, spec.name in parents, catalog) for spec in specs])
     spark = rows.sparkSession
-    rules = spark.createDataFrame(
-        [(rid, r.t, r.table, r.rule, r.kind, r.pt, r.parent_key) for rid, r in enumerate(catalog)],
-        "rid int, t int, table string, rule string, kind string, pt int, parent_key boolean")
+    rules = spark.createDataFrame([(r.rid, r.table, r.rule, r.parent is not None) for r in catalog],
+                                  "rid int, table string, rule string, reference boolean")
+    # References look up the primary key groups of their parent, all other groups themselves.
+    primary = {r.table: r.rid for r in catalog if r.rule == "primary_key"}
+    target = {r.rid: r.rid for r in catalog} | {r.rid: primary[r.parent] for r in catalog if r.parent}
+    lookups = spark.createDataFrame(
+        [(rid, to, to != rid or rid in {primary[p] for p in parents}) for rid, to in target.items()],
+        "rid int, target int, needed boolean")
+    broken = (F.col("rows") > 1) | F.col("kn")
     groups = (rows.groupBy("rid", "k1", "k2", "ks", "kn").agg(F.count("*").alias("rows"))
-              .join(F.broadcast(rules.select("rid", "kind", "pt", "parent_key")), "rid"))
-    # References and their parent's key groups meet in one window partition per
-    # (parent table, key): at most one row per rule, however many rows share the
-    # key. Every other group is its own partition.
-    lookup = F.when((F.col("kind") == "reference") | F.col("parent_key"), F.col("pt")) \
-              .otherwise(-1 - F.col("rid"))
-    by_key = Window.partitionBy(lookup, "k1", "k2", "ks")
-    looked_up = groups.withColumn("_found", F.max(F.col("parent_key").cast("int")).over(by_key))
-    hit = ((F.col("kind") == "row")
-           | ((F.col("kind") == "key") & ((F.col("rows") > 1) | F.col("kn")))
-           | ((F.col("kind") == "reference") & (F.col("_found") == 0)))
-    hits = looked_up.where(hit).groupBy("rid").agg(F.sum("rows").alias("_violations"))
-    return (rules.join(hits, "rid", "left")
-            .select("table", "rule", F.coalesce(F.col("_violations"), F.lit(0)).cast("bigint").alias("violations")))
+              .join(F.broadcast(lookups), "rid").where(F.col("needed") | broken).drop("needed"))
+    # A window partition holds at most one row per rule, however many rows share the key.
+    found = F.max(F.col("rid") == F.col("target")).over(Window.partitionBy("target", "k1", "k2", "ks"))
+    sums = (groups.withColumn("_found", found).groupBy("rid")
+            .agg(F.sum(F.when(broken, F.col("rows"))).alias("_broken"),
+                 F.sum(F.when(~F.col("_found") & ~F.col("kn"), F.col("rows"))).alias("_missing")))
+    violations = F.when(F.col("reference"), F.col("_missing")).otherwise(F.col("_broken"))
+    return (rules.join(sums, "rid", "left")
+            .select("table", "rule", F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations")))
 
 
 def _key_rules(spec: TableSpec) -> dict[str, list[str]]:

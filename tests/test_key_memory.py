@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from larder.operators import audits, profile, relations
-from larder.schema import SPECS
+from larder.schema import SPECS, ForeignKey, L, S, TableSpec
 
 
 @pytest.fixture
@@ -51,3 +51,32 @@ def test_profiles_deal_rows_out_before_values_are_counted(spark, small_tasks, ca
     found = profile.profile_tables({"t": rows})
     assert sorted(map(tuple, found.collect())) == [("t", "id", 6, 1, 3, "1", "3"), ("t", "name", 6, 1, 3, "a", "c")]
     assert dealt_out_before_counting(found, capsys)
+
+
+@pytest.mark.parametrize("has_children", [False, True])
+def test_a_primary_key_that_is_a_reference_is_judged_by_both_rules(spark, has_children, capsys):
+    specs = [TableSpec("parent", (("id", L),), primary_key=("id",)),
+             TableSpec("child", (("id", L), ("name", S)), primary_key=("id",), unique=("name",), foreign_keys=(ForeignKey("id", "parent"),))]
+    tables = {"parent": spark.createDataFrame([(1,), (1,), (2,), (None,)], specs[0].schema),
+              "child": spark.createDataFrame([(1, "a"), (1, "a"), (3, "b"), (3, "b"), (None, "c"), (None, None), (2, "d")], specs[1].schema)}
+    expected = {("parent", "not_null:id"): 1, ("parent", "primary_key"): 3, ("child", "not_null:id"): 2, ("child", "primary_key"): 6,
+                ("child", "unique:name"): 4, ("child", "foreign_key:id"): 2}
+    if has_children:
+        specs.append(TableSpec("part", (("id", L), ("childid", L)), primary_key=("id",), foreign_keys=(ForeignKey("childid", "child"),)))
+        tables["part"] = spark.createDataFrame([(1, 1), (2, 3), (3, 9), (4, 9), (5, None)], specs[2].schema)
+        expected |= {("part", "not_null:id"): 0, ("part", "primary_key"): 0, ("part", "foreign_key:childid"): 2}
+    report = audits.integrity_counts(tables, specs)
+    assert {(r.table, r.rule): r.violations for r in report.collect()} == expected
+    # Groups that need no lookup and break no rule are left out before the rest moves to the lookup.
+    capsys.readouterr()
+    report.explain()
+    lookup = capsys.readouterr().out.split("Window [", 1)[1]
+    assert "needed" in lookup[lookup.index("Exchange"):]
+
+
+def test_payments_give_their_order_once_for_both_rules(spark):
+    payments = spark.createDataFrame([(1, 1, "{}", None), (2, 1, "{}", None), (None, 1, "{}", None)], SPECS["payment"].schema)
+    catalog = []
+    rows = audits._rule_rows(payments, SPECS["payment"], False, catalog).where("k1 IS NOT NULL")
+    assert sorted(r.k1 for r in rows.collect()) == [1, 2]
+    assert len({r.rid for r in catalog if r.rule in ("primary_key", "foreign_key:orderid")}) == 1
